@@ -366,3 +366,19 @@ def ticket_orphan_keys(ds: ShopDataset) -> DataFrame:
     if out is None:
         return ds.spark.createDataFrame([], "ticket_id bigint, link string, missing_id bigint")
     return out
+
+
+def violation_examples(violations: DataFrame, key: str, n: int = 3) -> DataFrame:
+    """The ``n`` violations with the smallest key, each with the count of the rest.
+
+    The examples are a top-n (no full sort); the total is a scalar subquery.
+    """
+    total = violations.select(F.count(F.lit(1))).scalar()
+    shown = violations.orderBy(key).limit(n)
+    return shown.withColumn("rest", (total - F.least(total, F.lit(n))).cast("bigint"))
+
+
+def subtotal_break_examples(ds: ShopDataset, n: int = 3) -> DataFrame:
+    """Three example subtotal violations and the count of the rest, for the report."""
+    v = order_subtotal_breaks(ds).select("order_id", "stated", "computed")
+    return violation_examples(v, "order_id", n)
