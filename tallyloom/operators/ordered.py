@@ -70,10 +70,12 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], desce
     """
     sums = list(sum_cols)
     probs = [i / blocks for i in range(1, blocks)]
-    bounds = df.select(F.percentile_approx(F.col(order_col).cast("double"), probs, 10_000)
-                       .alias("b")).scalar()
+    # The cut points are at most ``blocks - 1`` doubles, fetched once.
+    found = df.select(F.percentile_approx(F.col(order_col).cast("double"), probs, 10_000)).first()[0]
+    cuts = sorted(set(found or []))
     value = F.col(order_col).cast("double")
-    blk = F.size(F.filter(F.array_distinct(bounds), lambda b: b < value))
+    bounds = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
+    blk = F.size(F.filter(bounds, lambda b: b < value))
     if descending:
         blk = F.lit(blocks) - blk
     blocked = df.withColumn("_blk", blk)
