@@ -9,9 +9,12 @@ and merge state) write under a new folder in the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyloom.operators import ranking
 from tallyloom.plans.features import parts
 from tallyloom.plans.finance import reports
+from tallyloom.plans.modeling import prepare
 from tallyloom.plans.reconcile import rules
 from tallyloom.plans.reconcile.summary import reconcile
 from tallyloom.session import run_folder
@@ -247,3 +250,52 @@ def line_catalog_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts.line_customer_features(_ds(spark, data_dir))
+
+
+# Target preparation -------------------------------------------------------------
+
+def infer_target_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Task of each candidate target column (binary, classification or regression)."""
+    ds = _ds(spark, data_dir)
+    orders = ds.orders("financial_status", "total_price")
+    tickets = ds.table("support_tickets")
+    customers = ds.table("shop_customers")
+    return prepare.infer_tasks([
+        ("shop_orders", "financial_status", orders), ("shop_orders", "total_price", orders),
+        ("support_tickets", "resolved_by", tickets), ("support_tickets", "category", tickets),
+        ("support_tickets", "satisfaction_rating", tickets),
+        ("support_tickets", "resolution_time_minutes", tickets),
+        ("shop_customers", "orders_count", customers), ("shop_customers", "accepts_marketing", customers),
+    ])
+
+
+CUSTOMER_CATEGORIES = ("acquisition_source", "default_country", "gender_segment_affinity", "city")
+
+
+def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vocabularies of customer attributes with codes in code-point order."""
+    return prepare.category_vocabularies(_ds(spark, data_dir).table("shop_customers"), CUSTOMER_CATEGORIES)
+
+
+def standardize_customer_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median-imputed, population z-scored order count and total spent per customer."""
+    return prepare.standardize(_ds(spark, data_dir).table("shop_customers"), "customer_id",
+                               ["orders_count", "total_spent"])
+
+
+def split_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded, stratified holdout of current orders by financial status."""
+    o = _ds(spark, data_dir).orders("financial_status").select(
+        "order_id", F.col("financial_status").alias("label"))
+    return ranking.split_holdout(spark, o, "order_id", "label", seed=42)
+
+
+def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null count and share of every support ticket column."""
+    return prepare.profile_columns(_ds(spark, data_dir).table("support_tickets"))
+
+
+def subset_orders(spark: SparkSession, data_dir: str, expression: str = "financial_status=refunded") -> DataFrame:
+    """Current orders matching a 'column=value' filter, all order columns kept."""
+    orders = _ds(spark, data_dir).orders()
+    return prepare.subset_rows(orders, expression)

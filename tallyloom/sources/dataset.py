@@ -111,8 +111,9 @@ class ShopDataset:
         cols = [c for c in cols if c not in ("order_id", "updated_at")]
         key = "orders:" + ",".join(cols)
         if key not in self._derived:
-            raw = self.table("shop_orders").select("order_id", "updated_at", *cols)
-            self._derived[key] = latest_per_key(raw, ["order_id"], "updated_at")
+            table = self.table("shop_orders")
+            keep = [c for c in table.columns if c in ("order_id", "updated_at", *cols)]
+            self._derived[key] = latest_per_key(table.select(*keep), ["order_id"], "updated_at")
         return self._derived[key]
 
     def lines(self) -> DataFrame:
