@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import ranking
-from tallyloom.plans.features import parts
+from tallyloom.plans.features import parts, sentiment, table
 from tallyloom.plans.finance import reports
 from tallyloom.plans.modeling import prepare
 from tallyloom.plans.reconcile import rules
@@ -299,3 +299,18 @@ def subset_orders(spark: SparkSession, data_dir: str, expression: str = "financi
     """Current orders matching a 'column=value' filter, all order columns kept."""
     orders = _ds(spark, data_dir).orders()
     return prepare.subset_rows(orders, expression)
+
+
+def ticket_sentiment_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon sentiment of customer messages per ticket: mean, minimum, share negative."""
+    return sentiment.ticket_sentiment_features(_ds(spark, data_dir).table("support_tickets"))
+
+
+def build_line_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide per-line feature table, written as Parquet under a new shared folder."""
+    return table.write_line_features(_ds(spark, data_dir), run_folder(spark, "line_features") + "/features")
+
+
+def target_training_rows(spark: SparkSession, data_dir: str, target: str = "size_issue") -> DataFrame:
+    """Feature rows relevant to ``target`` with the columns that leak it dropped."""
+    return prepare.rows_for_target(table.build_line_features(_ds(spark, data_dir)), target)
