@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators import ranking
 from tallyloom.plans.features import parts, sentiment, table
 from tallyloom.plans.finance import reports
-from tallyloom.plans.modeling import prepare
+from tallyloom.plans.modeling import prepare, supervised
 from tallyloom.plans.reconcile import rules
 from tallyloom.plans.reconcile.summary import reconcile
 from tallyloom.session import run_folder
@@ -314,3 +314,20 @@ def build_line_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_training_rows(spark: SparkSession, data_dir: str, target: str = "size_issue") -> DataFrame:
     """Feature rows relevant to ``target`` with the columns that leak it dropped."""
     return prepare.rows_for_target(table.build_line_features(_ds(spark, data_dir)), target)
+
+
+# Models -------------------------------------------------------------------------
+
+def predict_has_refund(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout order lines scored for whether their order gets refunded."""
+    return supervised.predict_has_refund(_ds(spark, data_dir))
+
+
+def predict_order_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout orders with actual and predicted total price."""
+    return supervised.predict_order_total(_ds(spark, data_dir))
+
+
+def predict_size_issue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout refunds scored for whether the reason is a size problem."""
+    return supervised.predict_size_issue(_ds(spark, data_dir))
