@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tallyloom.operators import ranking
 from tallyloom.plans.features import parts, sentiment, table
 from tallyloom.plans.finance import reports
-from tallyloom.plans.modeling import prepare, supervised
+from tallyloom.plans.modeling import estimator, prepare, supervised
 from tallyloom.plans.reconcile import rules
 from tallyloom.plans.reconcile.summary import reconcile
-from tallyloom.session import run_folder
+from tallyloom.session import run_folder, shared_dir
 from tallyloom.sources import profile
 from tallyloom.sources.dataset import open_dataset
 
@@ -331,3 +331,83 @@ def predict_order_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_size_issue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout refunds scored for whether the reason is a size problem."""
     return supervised.predict_size_issue(_ds(spark, data_dir))
+
+
+# Network models -------------------------------------------------------------------
+
+DEFAULT_TARGETS = ("has_refund", "satisfaction_rating", "total_price", "product_type", "resolved_by",
+                   "resolution_time_minutes", "damaged_in_transit", "size_issue", "delivery_delay_days",
+                   "variant_return_rate", "city")
+
+
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table, checkpointed once so that every training pass reads it directly."""
+    shared_dir(spark)
+    return table.build_line_features(_ds(spark, data_dir)).checkpoint(eager=True)
+
+
+def _summary_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    out = [(r.get("target"), r.get("task"), r.get("status", "ok"), r.get("train_rows"), r.get("holdout_rows"),
+            r.get("epochs_run"), r.get("metric"), None if r.get("value") is None else float(r["value"]),
+            r.get("detail")) for r in rows]
+    return spark.createDataFrame(out, "target string, task string, status string, train_rows bigint, "
+                                      "holdout_rows bigint, epochs_run int, metric string, value double, "
+                                      "detail string")
+
+
+def train_target_model(spark: SparkSession, data_dir: str, target: str = "has_refund",
+                       epochs: int = 10) -> DataFrame:
+    """Train the network for ``target``, save it, and return its summary with top features."""
+    model = estimator.train_target(spark, _features(spark, data_dir), target, epochs=epochs)
+    path = run_folder(spark, "models") + f"/{target}"
+    estimator.save_model(spark, model, path)
+    top = ", ".join(name for name, _ in model.importance[:5])
+    return _summary_frame(spark, [{**model.summary, "detail": f"model={path}; top={top}"}])
+
+
+def evaluate_default_targets(spark: SparkSession, data_dir: str, epochs: int = 10) -> DataFrame:
+    """Train and evaluate the eleven default targets on one feature table, one row each."""
+    features = _features(spark, data_dir)
+    rows = []
+    for target in DEFAULT_TARGETS:
+        try:
+            model = estimator.train_target(spark, features, target, epochs=epochs, with_importance=False)
+            rows.append(model.summary)
+        except estimator.ConstantTarget as err:
+            rows.append({"target": target, "status": "constant", "detail": str(err)})
+    return _summary_frame(spark, rows)
+
+
+def permutation_importance(spark: SparkSession, data_dir: str, target: str = "has_refund",
+                           epochs: int = 10) -> DataFrame:
+    """Features ranked by how much shuffling each raises the holdout loss of the ``target`` model."""
+    model = estimator.train_target(spark, _features(spark, data_dir), target, epochs=epochs)
+    return estimator.importance_frame(spark, model)
+
+
+def top_feature_insights(spark: SparkSession, data_dir: str, targets: tuple[str, ...] = ("has_refund", "total_price"),
+                         epochs: int = 10) -> DataFrame:
+    """Top three features per target and one sentence naming them."""
+    features = _features(spark, data_dir)
+    frames = [estimator.importance_frame(spark, estimator.train_target(spark, features, t, epochs=epochs))
+              for t in targets]
+    importance = frames[0]
+    for f in frames[1:]:
+        importance = importance.unionByName(f)
+    return estimator.insight_lines(importance)
+
+
+BRIEF_FEATURES = ("product_type", "option1_value", "quantity", "price", "utm_source", "acquisition_source")
+
+
+def recommendation_briefs(spark: SparkSession, data_dir: str, target: str = "has_refund",
+                          epochs: int = 10) -> DataFrame:
+    """A text brief per scored feature row: prediction, supplied features and top drivers."""
+    features = _features(spark, data_dir)
+    model = estimator.train_target(spark, features, target, epochs=epochs)
+    requests = features.select(F.col("line_item_id").alias("request_id"),
+                               F.to_json(F.struct(*BRIEF_FEATURES)).alias("request"))
+    scored = estimator.score_requests(requests, model).withColumnRenamed("request_id", "line_item_id")
+    scored = scored.join(features.select("line_item_id", *BRIEF_FEATURES), "line_item_id")
+    return estimator.recommendation_briefs(scored, list(BRIEF_FEATURES), estimator.importance_frame(spark, model),
+                                           target, model.encoding.task)
