@@ -8,6 +8,8 @@ and merge state) write under a new folder in the session's shared folder
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from tallyloom.plans.reconcile.summary import reconcile
 from tallyloom.session import run_folder, shared_dir
 from tallyloom.sources import profile
 from tallyloom.sources.dataset import open_dataset
+from tallyloom.streaming import orders, stock
 
 
 def _ds(spark: SparkSession, data_dir: str):
@@ -411,3 +414,32 @@ def recommendation_briefs(spark: SparkSession, data_dir: str, target: str = "has
     scored = scored.join(features.select("line_item_id", *BRIEF_FEATURES), "line_item_id")
     return estimator.recommendation_briefs(scored, list(BRIEF_FEATURES), estimator.importance_frame(spark, model),
                                            target, model.encoding.task)
+
+
+# Incremental jobs -------------------------------------------------------------------
+
+def _stock_source(data_dir: str) -> tuple[str, str]:
+    """Folder and file pattern of the stock movements to stream from a dataset folder."""
+    folder = f"{data_dir.rstrip('/')}/stock_movements"
+    if os.path.isdir(folder):
+        return folder, "*.parquet"
+    return data_dir, "stock_movements.parquet"
+
+
+def stream_variant_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock per variant and location maintained from the movements read as a stream."""
+    run = run_folder(spark, "stream_variant_stock")
+    source, pattern = _stock_source(data_dir)
+    return stock.run_stock_stream(spark, source, f"{run}/table", f"{run}/checkpoint", file_glob=pattern)
+
+
+def upsert_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current orders merged from the re-sent order versions into a stored table.
+
+    The whole export is merged once and then again, as a rerun would; the
+    second merge leaves the table unchanged.
+    """
+    table_dir = run_folder(spark, "current_orders")
+    raw = _ds(spark, data_dir).table("shop_orders")
+    orders.merge_order_versions(spark, raw, table_dir)
+    return orders.merge_order_versions(spark, raw, table_dir)
