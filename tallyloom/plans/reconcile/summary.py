@@ -11,6 +11,7 @@ empty input cannot be judged, is SKIP with 0 violations.
 from __future__ import annotations
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -74,25 +75,30 @@ def _run_rule(ds: ShopDataset, rule: Rule, violations_dir: str) -> tuple[str, in
             result = result.where(~F.col("passed"))
         path = f"{violations_dir}/rule_id={rule.rule_id}"
         (result.select(F.to_json(F.struct(*result.columns)).alias("detail"))
-         .write.mode("overwrite").parquet(path))
+         .write.mode("errorifexists").parquet(path))
         count = ds.spark.read.parquet(path).count()
     except Exception:
         return "FAIL", 0
     return ("FAIL" if count > 0 else "PASS"), count
 
 
-def reconcile(ds: ShopDataset, out_dir: str) -> DataFrame:
+def reconcile(ds: ShopDataset, out_dir: str, parallel_rules: int = 4) -> DataFrame:
     """Run the catalogue; write ``violations`` and ``summary`` under ``out_dir``.
 
-    Returns the summary table as written: rule_id, status, violations and
-    overall_pass (true on every row when no rule fails).
+    Rules are independent Spark jobs; up to ``parallel_rules`` of them are
+    submitted at once from driver threads so that small rules fill the
+    cluster while large ones run.  Returns the summary table as written:
+    rule_id, status, violations and overall_pass (true on every row when no
+    rule fails).
     """
     violations_dir = f"{out_dir}/violations"
-    results = [(r.rule_id, *_run_rule(ds, r, violations_dir)) for r in CATALOGUE]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_rules)) as pool:
+        outcomes = list(pool.map(lambda r: _run_rule(ds, r, violations_dir), CATALOGUE))
+    results = [(r.rule_id, *o) for r, o in zip(CATALOGUE, outcomes)]
     overall = all(status != "FAIL" for _, status, _ in results)
     rows = [(rid, status, int(n), overall) for rid, status, n in results]
     summary = ds.spark.createDataFrame(rows, SUMMARY_SCHEMA)
-    summary.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/summary")
+    summary.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/summary")
     return ds.spark.read.schema(SUMMARY_SCHEMA).parquet(f"{out_dir}/summary")
 
 

@@ -56,7 +56,7 @@ def write_money_quarantine(ds: ShopDataset, out_dir: str) -> DataFrame:
     from tallyloom.plans.finance.reports import money_text_quarantine
 
     quarantine = money_text_quarantine(ds)
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     for name, df in typed_money_tables(ds).items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/typed/{name}")
+        df.write.mode("errorifexists").parquet(f"{out_dir}/typed/{name}")
     return ds.spark.read.parquet(f"{out_dir}/quarantine")
