@@ -146,6 +146,13 @@ def regression_metrics(scored: DataFrame) -> DataFrame:
                     "target_mean", "target_std", lift.alias("lift_pct"))
 
 
+def residuals(scored: DataFrame, key: str | None = None) -> DataFrame:
+    """Per row: actual, predicted, residual (predicted - actual) and absolute error."""
+    keep = [key] if key else []
+    e = F.col("predicted") - F.col("actual")
+    return scored.select(*keep, "actual", "predicted", e.alias("residual"), F.abs(e).alias("abs_error"))
+
+
 def residual_histograms(scored: DataFrame, bins: int = 60) -> DataFrame:
     """Residual and absolute-error histograms in equal bins between each kind's min and max."""
     e = F.col("predicted") - F.col("actual")

@@ -94,7 +94,7 @@ def ticket_conversation_features(ds: ShopDataset) -> DataFrame:
                             lambda acc, m: acc + F.coalesce(F.length(m["body"]), F.lit(0)).cast("bigint"))
     avg_len = F.when(n_customer > 0, F.bround(total_len / n_customer, 1)).otherwise(F.lit(0.0))
     escalations = F.size(F.filter(
-        msgs, lambda m, i: (i > 0) & (m["sender"] == "human") & (msgs.getItem(i - 1)["sender"] == "bot")))
+        msgs, lambda m, i: (i > 0) & (m["sender"] == "human") & (F.get(msgs, i - 1)["sender"] == "bot")))
     first_customer = F.get(customer, 0)["timestamp"]
     first_reply = F.get(F.filter(msgs, lambda m: m["sender"].isin("bot", "human")), 0)["timestamp"]
     response = F.coalesce(F.greatest(elapsed_seconds(first_customer, first_reply), F.lit(0.0)), F.lit(0.0))

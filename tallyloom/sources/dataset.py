@@ -34,12 +34,14 @@ class MissingTable(LookupError):
 def _read_one(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     schema = SHOP_SCHEMAS.get(name)
     candidates = [(f"{root}/{name}.parquet", "parquet"), (f"{root}/{name}", "parquet"),
-                  (f"{root}/{name}.csv", "csv")]
+                  (f"{root}/{name}.csv", "csv"), (f"{root}/{name}.json", "json")]
     for path, fmt in candidates:
         try:
             if fmt == "parquet":
                 reader = spark.read.schema(schema) if schema is not None else spark.read
                 return reader.parquet(path)
+            if fmt == "json":
+                return read_json_table(spark, path, name)
             return read_csv_table(spark, path, name)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
@@ -68,6 +70,16 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
                        for f in schema.fields])
 
 
+def read_json_table(spark: SparkSession, path: str, name: str, array_file: bool = False) -> DataFrame:
+    """Read JSON rows with the declared schema: JSON Lines, or one JSON array per file.
+
+    JSON Lines files split across tasks; a file holding a single array (as a
+    support-conversation export does) is read whole by one task per file.
+    """
+    return (spark.read.schema(SHOP_SCHEMAS[name]).option("multiLine", array_file)
+            .option("mode", "PERMISSIVE").json(path))
+
+
 class ShopDataset:
     """Lazy mapping from table name to DataFrame for one dataset folder."""
 

@@ -38,10 +38,30 @@ def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame |
     return reader.parquet(f"{table_dir}/data/v={ptr[0]}/run={ptr[1]}")
 
 
+def _record(spark: SparkSession, table_dir: str, version: int, token: str) -> None:
+    (spark.createDataFrame([(int(version), token)], POINTER_SCHEMA).coalesce(1)
+     .write.mode("append").json(f"{table_dir}/pointer"))
+
+
+def publish_parts(parts: dict[str, DataFrame], table_dir: str, version: int) -> None:
+    """Write several tables as one snapshot version, then record it once all are written."""
+    token = uuid.uuid4().hex
+    spark = None
+    for name, df in parts.items():
+        df.write.mode("errorifexists").parquet(f"{table_dir}/data/v={version}/run={token}/{name}")
+        spark = df.sparkSession
+    _record(spark, table_dir, version, token)
+
+
+def read_latest_part(spark: SparkSession, table_dir: str, name: str) -> DataFrame | None:
+    ptr = latest_pointer(spark, table_dir)
+    if ptr is None:
+        return None
+    return spark.read.parquet(f"{table_dir}/data/v={ptr[0]}/run={ptr[1]}/{name}")
+
+
 def publish(df: DataFrame, table_dir: str, version: int) -> None:
     """Write ``df`` as snapshot ``version`` and record it in the pointer log."""
     token = uuid.uuid4().hex
     df.write.mode("errorifexists").parquet(f"{table_dir}/data/v={version}/run={token}")
-    spark = df.sparkSession
-    (spark.createDataFrame([(int(version), token)], POINTER_SCHEMA).coalesce(1)
-     .write.mode("append").json(f"{table_dir}/pointer"))
+    _record(df.sparkSession, table_dir, version, token)
