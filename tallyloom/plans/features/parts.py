@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.money import parse_money
 from tallyloom.functions.text import elapsed_seconds, postcode_district, whole_days_elapsed
-from tallyloom.operators.quantiles import exact_median
+from tallyloom.operators.quantiles import median_and_count
 from tallyloom.plans.finance.reports import first_landed_cost
 from tallyloom.sources.dataset import ShopDataset
 
@@ -183,12 +183,8 @@ def lead_time_median(ds: ShopDataset) -> DataFrame:
     """
     lines_per_variant = ds.lines().groupBy("variant_id").agg(F.count(F.lit(1)).alias("lines"))
     lead = supplier_features(ds).select("variant_id", "lead_time_days").where(F.col("lead_time_days").isNotNull())
-    weighted = lines_per_variant.join(lead, "variant_id").select("lead_time_days", "lines").cache()
-    try:
-        used = weighted.agg(F.coalesce(F.sum("lines"), F.lit(0))).first()[0]
-        median = exact_median(weighted, "lead_time_days", "lines") if used else None
-    finally:
-        weighted.unpersist()
+    weighted = lines_per_variant.join(lead, "variant_id").select("lead_time_days", "lines")
+    median, used = median_and_count(weighted, "lead_time_days", "lines")
     return ds.spark.createDataFrame([(median, int(used))], "lead_time_median double, lines_used bigint")
 
 

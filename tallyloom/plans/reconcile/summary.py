@@ -82,7 +82,7 @@ def _run_rule(ds: ShopDataset, rule: Rule, violations_dir: str) -> tuple[str, in
     return ("FAIL" if count > 0 else "PASS"), count
 
 
-def reconcile(ds: ShopDataset, out_dir: str, parallel_rules: int = 4) -> DataFrame:
+def reconcile(ds: ShopDataset, out_dir: str, parallel_rules: int = 8) -> DataFrame:
     """Run the catalogue; write ``violations`` and ``summary`` under ``out_dir``.
 
     Rules are independent Spark jobs; up to ``parallel_rules`` of them are
