@@ -161,6 +161,14 @@ def campaign_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.campaign_return(_ds(spark, data_dir))
 
 
+def campaign_daily_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.campaign_daily_attribution(_ds(spark, data_dir))
+
+
+def monthly_cogs_by_variant(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_cogs_by_variant(_ds(spark, data_dir))
+
+
 def bank_category_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.bank_category_flags(_ds(spark, data_dir))
 
@@ -426,6 +434,11 @@ def _stock_source(data_dir: str) -> tuple[str, str]:
     return data_dir, "stock_movements.parquet"
 
 
+def stock_movement_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movements that arrived after later-dated movements of the same variant and location."""
+    return stock.late_movements(_ds(spark, data_dir).table("stock_movements"))
+
+
 def stream_variant_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock per variant and location maintained from the movements read as a stream."""
     run = run_folder(spark, "stream_variant_stock")

@@ -89,3 +89,31 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], desce
     joined = blocked.join(F.broadcast(offsets), "_blk", "left")
     return joined.select(*df.columns,
                          *[(F.sum(c).over(w) + F.col(f"_o_{c}")).alias(f"{prefix}{c}") for c in sums])
+
+
+def max_before_in_order(df: DataFrame, partition_cols: Sequence[str], order_col: str, value_col: str,
+                        block_size: int = 1_000_000, out_col: str | None = None) -> DataFrame:
+    """Add the greatest ``value_col`` among rows strictly earlier in ``order_col``.
+
+    Within ``partition_cols``, rows with a smaller integer ``order_col`` count
+    as earlier; rows sharing an order value do not see each other, so the
+    result does not depend on how ties happen to be sorted.  The first rows of
+    a partition get null.  As in ``previous_in_order``, the order is cut into
+    blocks of ``block_size`` values: each block takes a running maximum inside
+    itself and the maximum of all earlier blocks from a table with one row per
+    (partition, block), so a partition holding most rows still spreads over
+    many tasks.
+    """
+    parts = list(partition_cols)
+    out = out_col or f"max_before_{value_col}"
+    blocked = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block_size)))
+    inside_w = (Window.partitionBy(*parts, "_blk").orderBy(order_col)
+                .rangeBetween(Window.unboundedPreceding, -1))
+    inside = blocked.withColumn("_in", F.max(value_col).over(inside_w))
+
+    block_max = blocked.groupBy(*parts, "_blk").agg(F.max(value_col).alias("_bmax"))
+    earlier_blocks = Window.partitionBy(*parts).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    edges = block_max.select(*parts, "_blk", F.max("_bmax").over(earlier_blocks).alias("_edge"))
+
+    joined = inside.join(edges, [*parts, "_blk"], "left")
+    return joined.select(*df.columns, F.greatest("_in", "_edge").alias(out))

@@ -199,6 +199,56 @@ def cost_of_goods_sold(ds: ShopDataset) -> DataFrame:
                     F.col("sales").cast(D2).alias("sales"), margin.cast(T.DecimalType(10, 1)).alias("margin_pct"))
 
 
+
+def monthly_cogs_by_variant(ds: ShopDataset) -> DataFrame:
+    """Units sold and their cost per order month and variant, at last landed cost.
+
+    The detail behind the cost line of the accrual P&L: summing ``cogs`` over
+    a month's variants gives that month's cost of units sold.  Lines count
+    only when their order exists; a variant with no purchase-order line keeps
+    its units with null ``unit_cost`` and ``cogs``.  Lines are summed per
+    (month, variant) before the cost lookup, so the join carries one row per
+    month and variant rather than one per line.
+    """
+    o = ds.orders("created_at").select("order_id", year_month("created_at").alias("month"))
+    sold = (ds.lines().select("order_id", "variant_id", "quantity").join(o, "order_id")
+            .groupBy("month", "variant_id").agg(F.sum("quantity").alias("units")))
+    costed = sold.join(last_landed_cost(ds.table("po_lines")), "variant_id", "left")
+    return costed.select("month", "variant_id", F.col("units").cast("bigint").alias("units"),
+                         F.col("cost").alias("unit_cost"),
+                         (F.col("units") * F.col("cost")).cast(D4).alias("cogs"))
+
+
+def campaign_daily_attribution(ds: ShopDataset) -> DataFrame:
+    """Ad spend per advertised campaign and day beside the orders tagged with it that day.
+
+    Both sides are summed per (campaign, day) before they meet, then joined
+    full outer: a day with spend but no orders, or orders but no spend, keeps
+    its row, which is what shows attribution lag.  Only campaigns that an ad
+    platform reports are kept; order tags are compared after stripping white
+    space, and spend is summed over platforms.
+    """
+    ads = ds.table("ad_daily").where(F.col("campaign_name").isNotNull())
+    spend = ads.groupBy("campaign_name", F.col("date").alias("day")).agg(
+        F.sum("spend_gbp").alias("spend"), F.sum("clicks").alias("clicks"),
+        F.sum("conversions").alias("claimed_conversions"))
+    tagged = (ds.orders("utm_campaign", "created_at", "total_price")
+              .select(strip_ws("utm_campaign").alias("campaign_name"), F.to_date("created_at").alias("day"),
+                      "total_price")
+              .where(F.col("campaign_name").isNotNull())
+              .groupBy("campaign_name", "day")
+              .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_price").alias("revenue")))
+    advertised = ads.select("campaign_name").distinct()
+    tagged = tagged.join(advertised, "campaign_name", "left_semi")
+    j = spend.join(tagged, ["campaign_name", "day"], "full")
+    return j.select("campaign_name", "day",
+                    F.coalesce(F.col("spend"), F.lit(0)).cast(D2).alias("spend"),
+                    F.coalesce(F.col("clicks"), F.lit(0)).cast("bigint").alias("clicks"),
+                    F.coalesce(F.col("claimed_conversions"), F.lit(0)).cast("bigint").alias("claimed_conversions"),
+                    F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
+                    F.coalesce(F.col("revenue"), F.lit(0)).cast(D2).alias("revenue"))
+
+
 def inventory_value(ds: ShopDataset) -> DataFrame:
     """Value of positive stated stock at each variant's last landed cost."""
     v = (ds.table("product_variants").where(F.col("inventory_quantity") > 0)

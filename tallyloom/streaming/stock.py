@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators.ordered import max_before_in_order
 from tallyloom.sources.schemas import SHOP_SCHEMAS
 from tallyloom.streaming.snapshots import publish, read_latest
 
@@ -41,6 +42,20 @@ def stock_aggregate(movements: DataFrame) -> DataFrame:
                  F.when(has_balance, F.struct("date", "row_seq"))).alias("stated_balance"))
 
 
+def late_movements(movements: DataFrame) -> DataFrame:
+    """Movements that arrived after a later-dated movement of the same variant and location.
+
+    Arrival order is file position (``row_seq``).  A row is late when some
+    earlier-arriving row of its (variant, location) carries a later date;
+    ``days_late`` is how far its date lies before the latest such date.
+    These are the rows a stream without a watermark must still fold in.
+    """
+    m = movements.select("movement_id", "row_seq", "variant_id", "location_id", "date", "type", "quantity_delta")
+    seen = max_before_in_order(m, ["variant_id", "location_id"], "row_seq", "date", out_col="latest_earlier_date")
+    return (seen.where(F.col("latest_earlier_date") > F.col("date"))
+            .withColumn("days_late", F.datediff("latest_earlier_date", "date")))
+
+
 def movement_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                     files_per_batch: int | None = None) -> DataFrame:
     """Stock movements as a stream of Parquet files under ``source_dir``."""

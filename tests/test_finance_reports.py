@@ -13,7 +13,7 @@ REPORTS = [
     "monthly_revenue", "cash_pnl_monthly", "accrual_pnl_monthly", "implied_payment_fees", "campaign_return",
     "bank_category_flags", "known_campaigns", "variant_landed_costs", "discount_code_usage",
     "email_attributed_orders", "cost_of_goods_sold", "inventory_value", "accounts_payable",
-    "money_text_quarantine",
+    "money_text_quarantine", "monthly_cogs_by_variant", "campaign_daily_attribution",
 ]
 
 
@@ -50,3 +50,11 @@ def test_approx_median_within_rank_bound(spark):
         lo = sum(1 for x in values if x < m) + 1
         hi = sum(1 for x in values if x <= m)
         assert min(abs(r - n / 2) for r in range(lo, hi + 1)) <= 0.01 * n + 1
+
+
+def test_variant_cogs_add_up_to_accrual_cogs(spark):
+    ds = open_dataset(spark, data_dir("sf0.01"))
+    detail = {r["month"]: float(r["c"]) for r in reports.monthly_cogs_by_variant(ds)
+              .groupBy("month").agg(F.sum(F.coalesce("cogs", F.lit(0))).alias("c")).collect()}
+    accrual = {r["month"]: float(r["cogs"]) for r in reports.accrual_pnl_monthly(ds).collect()}
+    assert {m: round(v, 4) for m, v in detail.items() if v} == {m: round(v, 4) for m, v in accrual.items() if v}

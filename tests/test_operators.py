@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.money import is_plain_money, parse_money
 from tallyloom.functions.text import bank_flag, postcode_district
-from tallyloom.operators.ordered import previous_in_order, running_totals
+from tallyloom.operators.ordered import max_before_in_order, previous_in_order, running_totals
 from tallyloom.operators.quantiles import exact_median
 from tallyloom.operators.ranking import split_holdout, stratified_quotas
 
@@ -92,3 +92,18 @@ def test_split_holdout_is_exact_and_partition_free(spark):
     per = a.where("holdout").groupBy("label").count().collect()
     counts = {r["label"]: r["count"] for r in per}
     assert counts["x"] in (266, 267) and counts["y"] in (133, 134)
+
+
+def test_max_before_in_order_matches_brute_force(spark):
+    # One hot key holds most rows; order values repeat so ties must not see each other.
+    rnd = random.Random(11)
+    rows = [(0 if rnd.random() < 0.7 else rnd.randint(1, 4), rnd.randint(0, 60), rnd.randint(0, 1000))
+            for _ in range(400)]
+    df = spark.createDataFrame(rows, "k long, seq long, v long").repartition(7)
+    got = {(r["k"], r["seq"], r["v"], r["m"]) for r in
+           max_before_in_order(df, ["k"], "seq", "v", block_size=4, out_col="m").collect()}
+    want = set()
+    for k, seq, v in rows:
+        earlier = [w for k2, s2, w in rows if k2 == k and s2 < seq]
+        want.add((k, seq, v, max(earlier) if earlier else None))
+    assert got == want

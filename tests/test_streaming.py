@@ -18,6 +18,8 @@ def test_queries_match_reference(spark, scale):
     folder = data_dir(scale)
     assert_same(jobs.stream_variant_stock(spark, folder), run_sql(reference_sql("stream_variant_stock"), folder))
     assert_same(jobs.upsert_current_orders(spark, folder), run_sql(reference_sql("upsert_current_orders"), folder))
+    assert_same(jobs.stock_movement_late_rows(spark, folder),
+                run_sql(reference_sql("stock_movement_late_rows"), folder))
 
 
 def test_stream_restart_counts_each_row_once(spark):
