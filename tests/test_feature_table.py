@@ -1,10 +1,14 @@
 """The wide feature table: one row per distinct line, 76 features, defaults and parts agree."""
 
 import datetime as dt
+import math
+
+import pytest
+import regex
 
 from pyspark.sql import functions as F
 
-from tallyloom.plans.features import parts
+from tallyloom.plans.features import parts, sentiment
 from tallyloom.plans.features.sentiment import ticket_sentiment_features
 from tallyloom.plans.features.table import CATEGORICAL, FEATURES, build_line_features
 from tallyloom.sources.dataset import open_dataset
@@ -43,3 +47,45 @@ def test_sentiment_scores(spark):
     r = rows[1]
     assert r["min_sentiment"] < -0.5 and r["pct_negative_msgs"] == 0.5
     assert -1 < r["avg_sentiment"] < 1
+
+
+def _brute_force_sentiment(messages):
+    """Plain-Python scoring of one ticket, following the documented rules."""
+    scores = []
+    for m in messages or []:
+        if m["sender"] != "customer":
+            continue
+        toks = [t for t in regex.split(sentiment.TOKEN_SPLIT, (m["body"] or "").lower()) if t]
+        total = 0.0
+        for i, t in enumerate(toks):
+            v = sentiment.LEXICON.get(t, 0.0)
+            prev = [toks[i - k] if i - k >= 0 else "" for k in (1, 2, 3)]
+            step = (sentiment.BOOSTER_STEP if prev[0] in sentiment.BOOSTERS
+                    else -sentiment.BOOSTER_STEP if prev[0] in sentiment.DAMPENERS else 0.0)
+            if v != 0:
+                v += (1.0 if v > 0 else -1.0) * step
+            if any(p in sentiment.NEGATORS for p in prev):
+                v *= sentiment.NEGATION_SCALAR
+            total += v
+        scores.append(total / math.sqrt(total * total + sentiment.NORMALISER))
+    if not scores:
+        return None
+    return (sum(scores) / len(scores), min(scores),
+            sum(1 for x in scores if x < sentiment.NEGATIVE_BELOW) / len(scores))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sentiment_matches_brute_force(spark, scale):
+    tickets = open_dataset(spark, data_dir(scale)).table("support_tickets")
+    got = {r["ticket_id"]: r for r in ticket_sentiment_features(tickets).collect()}
+    want = {}
+    for r in tickets.select("ticket_id", "messages").collect():
+        scored = _brute_force_sentiment(r["messages"])
+        if scored is not None:
+            want[r["ticket_id"]] = scored
+    assert set(got) == set(want)
+    for tid, (avg, low, neg) in want.items():
+        g = got[tid]
+        assert abs(g["avg_sentiment"] - avg) <= 5.0001e-5, (tid, g, avg)
+        assert abs(g["min_sentiment"] - low) <= 5.0001e-5, (tid, g, low)
+        assert abs(g["pct_negative_msgs"] - neg) <= 5.0001e-5, (tid, g, neg)
