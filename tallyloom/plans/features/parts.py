@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyloom.functions.money import parse_money
 from tallyloom.functions.text import elapsed_seconds, postcode_district, whole_days_elapsed
@@ -223,24 +224,28 @@ def ads_by_campaign_day(ds: ShopDataset) -> DataFrame:
     return a.groupBy("campaign_name", "date").agg(*aggs)
 
 
-def left_join_non_null(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str]) -> DataFrame:
-    """Left join where rows with a null key skip the join (and its shuffle).
+def left_join_non_null(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str],
+                       null_buckets: int = 256) -> DataFrame:
+    """Left join in which rows with a null key are spread out instead of piling up.
 
-    Null keys never match, and a column that is mostly null (guest orders,
-    untagged campaigns) would otherwise hash every such row to one partition.
+    Null keys never match, but a mostly-null column (guest orders, untagged
+    campaigns) would hash every such row to one partition.  An extra join key
+    is 0 for rows with keys (and on every right row) and, for rows missing a
+    key, a bucket in 1..``null_buckets`` taken from a hash of the row's plain
+    columns -- deterministic, so a recomputed task sends each row where it
+    went before.  The left side is read once; nothing is split and unioned.
     """
     has_keys = None
     for k in left_keys:
         cond = F.col(k).isNotNull()
         has_keys = cond if has_keys is None else has_keys & cond
-    matched = left.where(has_keys).join(
-        right, [left[lk] == right[rk] for lk, rk in zip(left_keys, right_keys)], "left").drop(
-        *[right[rk] for rk in right_keys])
-    others = left.where(~has_keys)
-    for f in right.schema.fields:
-        if f.name not in right_keys:
-            others = others.withColumn(f.name, F.lit(None).cast(f.dataType))
-    return matched.unionByName(others)
+    plain = [F.col(f.name) for f in left.schema.fields
+             if not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
+    bucket = F.pmod(F.xxhash64(*plain), F.lit(null_buckets)) + 1 if plain else F.lit(1)
+    lhs = left.withColumn("_spread", F.when(has_keys, F.lit(0)).otherwise(bucket).cast("int"))
+    rhs = right.withColumn("_spread_r", F.lit(0))
+    cond = [lhs[lk] == rhs[rk] for lk, rk in zip(left_keys, right_keys)] + [lhs["_spread"] == rhs["_spread_r"]]
+    return lhs.join(rhs, cond, "left").drop(*[rhs[rk] for rk in right_keys]).drop("_spread", "_spread_r")
 
 
 def line_ad_features(ds: ShopDataset) -> DataFrame:
