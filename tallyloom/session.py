@@ -8,12 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC calendars, adaptive execution (runtime
-# broadcast choice, partition coalescing, skew-join splitting) and Arrow batches
-# for the few Python stages.
+# broadcast choice, skew-join splitting, and coalescing shuffle partitions to
+# the advisory size rather than to the core count) and Arrow batches for the
+# few Python stages.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
