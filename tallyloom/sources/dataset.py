@@ -16,8 +16,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyloom.operators.versions import distinct_by_key, latest_per_key
 from tallyloom.sources.schemas import ORDERED_TABLES, SHOP_SCHEMAS
@@ -50,22 +51,46 @@ def _read_one(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     return None
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def file_order_seq(raw: DataFrame, column: str = "row_seq") -> DataFrame:
+    """Number rows read from files 0, 1, 2, ... in file order (path, then position).
+
+    Each row carries its file path and the start of the split it was read
+    from; within a split, ``monotonically_increasing_id`` grows with the
+    position.  One small table with a row per split gives each split its
+    first id and row count; a running count over the splits in (path, start)
+    order gives each split its offset.  The split table has one row per
+    file block, so its window stays small however many rows the files hold.
+    The ids are recomputed identically when a task is retried, because they
+    depend only on the split a task reads; still, store the result as Parquet
+    once so the numbering is fixed for every later read.
+    """
+    tagged = raw.select("*", F.col("_metadata.file_path").alias("_file"),
+                        F.col("_metadata.file_block_start").alias("_start"),
+                        F.monotonically_increasing_id().alias("_pos"))
+    splits = tagged.groupBy("_file", "_start").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_start", "_first",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = tagged.join(offsets, ["_file", "_start"])
+    return numbered.select(*raw.columns, (F.col("_offset") + F.col("_pos") - F.col("_first")).alias(column))
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool = True) -> DataFrame:
     """Read a CSV export with a header using the declared schema.
 
-    Ordered tables that come without ``row_seq`` get one from file order:
-    ``monotonically_increasing_id`` grows with the file offset within a file,
-    so first/last/previous keep their meaning.  Store the result as Parquet
-    once so that the numbering is fixed for every later read.
+    Ordered tables that come without ``row_seq`` get one from file order
+    (``file_order_seq``), so first/last/previous keep their meaning across
+    several files and splits.  ``multi_line`` keeps quoted line breaks inside
+    fields, which makes each file one task; exports without them can pass
+    False and be split across tasks.
     """
     schema = SHOP_SCHEMAS[name]
     header = spark.read.option("header", True).csv(path).columns
     fields = [f for f in schema.fields if f.name in header]
-    from pyspark.sql import types as T
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
            .schema(T.StructType(fields)).csv(path))
     if name in ORDERED_TABLES and "row_seq" not in header:
-        raw = raw.withColumn("row_seq", F.monotonically_increasing_id())
+        raw = file_order_seq(raw)
     return raw.select([F.col(f.name) if f.name in raw.columns else F.lit(None).cast(f.dataType).alias(f.name)
                        for f in schema.fields])
 

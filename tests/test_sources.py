@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from tallyloom.sources.dataset import MissingTable, open_dataset, read_json_table
+from tallyloom.sources.dataset import MissingTable, open_dataset, read_csv_table, read_json_table
 from tallyloom.sources.profile import open_shop_dataset
 from tests.oracle import data_dir
 
@@ -28,6 +28,29 @@ def test_csv_gets_row_seq_in_file_order(spark, tmp_path):
         pass
 
 
+def test_csv_row_seq_follows_files_and_splits(spark, tmp_path):
+    # Made-up stock movements in two files, read in small splits so each file spans several tasks.
+    header = "movement_id,location_id,variant_id,date,type,quantity_delta\n"
+    expected = []
+    for f in (0, 1):
+        body = ""
+        for i in range(40):
+            mid = f * 1000 + i
+            body += f"{mid},1,7,2025-01-01,sale,-1\n"
+            expected.append(mid)
+        (tmp_path / f"part-{f}.csv").write_text(header + body)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        df = read_csv_table(spark, str(tmp_path), "stock_movements", multi_line=False)
+        assert df.rdd.getNumPartitions() > 2
+        rows = df.select("row_seq", "movement_id").orderBy("row_seq").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert [r["movement_id"] for r in rows] == expected
+    assert [r["row_seq"] for r in rows] == list(range(len(expected)))
+
+
 def test_json_array_of_tickets(spark, tmp_path):
     # Made-up support conversation for the test.
     tickets = [{"ticket_id": 1, "category": "sizing", "channel": "chat", "created_at": "2025-01-01T00:00:00Z",
