@@ -176,17 +176,24 @@ def supplier_features(ds: ShopDataset) -> DataFrame:
                     F.coalesce(F.col("delay"), F.lit(0)).cast("bigint").alias("delivery_delay_days"))
 
 
-def lead_time_median(ds: ShopDataset) -> DataFrame:
-    """Exact median lead time over order lines (a supplier counts once per line).
+def lead_time_median_and_lines(ds: ShopDataset) -> tuple[float | None, int]:
+    """Exact median lead time over order lines, and the number of lines it covers.
 
-    Lines are counted per variant first, so the median runs over (lead time,
-    line count) pairs with weights, never over one row per line.
+    A supplier counts once per line.  Lines are counted per variant first, so
+    the median runs over (lead time, line count) pairs with weights, never
+    over one row per line.
     """
     lines_per_variant = ds.lines().groupBy("variant_id").agg(F.count(F.lit(1)).alias("lines"))
     lead = supplier_features(ds).select("variant_id", "lead_time_days").where(F.col("lead_time_days").isNotNull())
     weighted = lines_per_variant.join(lead, "variant_id").select("lead_time_days", "lines")
     median, used = median_and_count(weighted, "lead_time_days", "lines")
-    return ds.spark.createDataFrame([(median, int(used))], "lead_time_median double, lines_used bigint")
+    return median, int(used)
+
+
+def lead_time_median(ds: ShopDataset) -> DataFrame:
+    """The line-weighted median lead time as a one-row table (median and lines used)."""
+    median, used = lead_time_median_and_lines(ds)
+    return ds.spark.createDataFrame([(median, used)], "lead_time_median double, lines_used bigint")
 
 
 def line_margin_features(ds: ShopDataset) -> DataFrame:
@@ -304,13 +311,14 @@ def line_customer_features(ds: ShopDataset, as_of: dt.datetime = AS_OF) -> DataF
 
 def lead_time_value(ds: ShopDataset) -> float | None:
     """The imputation value for missing lead times (exact line-weighted median)."""
-    return lead_time_median(ds).first()["lead_time_median"]
+    return lead_time_median_and_lines(ds)[0]
 
 
 __all__ = [
     "AS_OF", "first_refund_per_order", "variant_stock_features", "customer_email_features",
     "ticket_conversation_features", "order_support_features", "first_ticket_per_order",
     "customer_address_features", "order_derived_features", "supplier_features", "lead_time_median",
+    "lead_time_median_and_lines", "lead_time_value",
     "line_margin_features", "ads_daily_by_campaign", "line_ad_features", "line_catalog_features",
     "line_customer_features",
 ]
