@@ -85,13 +85,15 @@ def _run_rule(ds: ShopDataset, rule: Rule, violations_dir: str) -> tuple[str, in
 def reconcile(ds: ShopDataset, out_dir: str, parallel_rules: int = 8) -> DataFrame:
     """Run the catalogue; write ``violations`` and ``summary`` under ``out_dir``.
 
-    Rules are independent Spark jobs; up to ``parallel_rules`` of them are
+    The current-orders and distinct-lines views are written once under
+    ``out_dir/views`` and shared by every rule.  Rules are independent Spark jobs; up to ``parallel_rules`` of them are
     submitted at once from driver threads so that small rules fill the
     cluster while large ones run.  Returns the summary table as written:
     rule_id, status, violations and overall_pass (true on every row when no
     rule fails).
     """
     violations_dir = f"{out_dir}/violations"
+    ds = ds.with_written_views(f"{out_dir}/views")
     with ThreadPoolExecutor(max_workers=max(1, parallel_rules)) as pool:
         outcomes = list(pool.map(lambda r: _run_rule(ds, r, violations_dir), CATALOGUE))
     results = [(r.rule_id, *o) for r, o in zip(CATALOGUE, outcomes)]
