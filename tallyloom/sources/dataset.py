@@ -113,7 +113,6 @@ class ShopDataset:
         self.root = root.rstrip("/") if root else root
         self._tables: dict[str, DataFrame | None] = dict(tables or {})
         self._derived: dict[str, DataFrame] = {}
-        self._current_orders: DataFrame | None = None
 
     @classmethod
     def from_frames(cls, spark: SparkSession, tables: dict[str, DataFrame]) -> ShopDataset:
@@ -147,9 +146,6 @@ class ShopDataset:
         cols = list(columns) or [c for c in self.table("shop_orders").columns
                                  if c not in ("order_id", "updated_at")]
         cols = [c for c in cols if c not in ("order_id", "updated_at")]
-        if self._current_orders is not None:
-            written = self._current_orders
-            return written.select(*[c for c in written.columns if c in ("order_id", "updated_at", *cols)])
         key = "orders:" + ",".join(cols)
         if key not in self._derived:
             table = self.table("shop_orders")
@@ -163,34 +159,6 @@ class ShopDataset:
             self._derived["lines"] = distinct_by_key(self.table("order_lines"), ["line_item_id"])
         return self._derived["lines"]
 
-    def with_written_views(self, folder: str) -> ShopDataset:
-        """A copy whose current orders and distinct lines are read from tables written once.
-
-        A job that runs many queries over one dataset (the reconciliation run)
-        would otherwise rebuild these views -- a shuffle of the two largest
-        tables -- once per query.  Written under ``folder`` (a new folder in
-        the shared folder), they are built once, read back with column
-        pruning, and cut the lineage, so a lost executor re-reads them rather
-        than redoing the shuffles.  If a view cannot be built (a malformed
-        table), the copy keeps the lazy view and each query reports its own
-        failure as before.
-        """
-        out = ShopDataset(self.spark, self.root, dict(self._tables))
-        out._derived = dict(self._derived)
-        if self.has("shop_orders"):
-            try:
-                self.orders().write.mode("errorifexists").parquet(f"{folder}/current_orders")
-                out._current_orders = self.spark.read.parquet(f"{folder}/current_orders")
-            except Exception:
-                out._current_orders = None
-        if self.has("order_lines"):
-            try:
-                self.lines().write.mode("errorifexists").parquet(f"{folder}/lines")
-                out._derived["lines"] = self.spark.read.parquet(f"{folder}/lines")
-            except Exception:
-                out._derived.pop("lines", None)
-        return out
-
     def email_events(self) -> DataFrame:
         """Email events with twice-delivered event_id rows kept once."""
         if "email_events" not in self._derived:

@@ -1,7 +1,6 @@
 """Reading tables: CSV with file-order row_seq, JSON arrays, absent tables, dataset report."""
 
 import json
-from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -74,14 +73,3 @@ def test_open_shop_dataset_report(spark):
     dup = raw.groupBy("order_id").count().where("count > 1").count()
     assert rep["shop_orders"]["repeated_keys"] == dup
     assert rep["order_lines"]["null_keys"] == raw.sparkSession.createDataFrame([], "x int").count()
-
-
-def test_written_views_equal_lazy_views(spark, tmp_path):
-    ds = open_dataset(spark, data_dir("odd"))
-    written = ds.with_written_views(str(tmp_path / "views"))
-    for cols in [("subtotal",), ("customer_id", "total_price"), ()]:
-        lazy, kept = ds.orders(*cols), written.orders(*cols)
-        assert lazy.columns == kept.columns
-        assert Counter(map(tuple, lazy.collect())) == Counter(map(tuple, kept.collect()))
-    assert ds.lines().columns == written.lines().columns
-    assert Counter(map(tuple, ds.lines().collect())) == Counter(map(tuple, written.lines().collect()))
