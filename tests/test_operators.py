@@ -3,6 +3,8 @@
 import math
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import is_plain_money, parse_money
@@ -107,3 +109,22 @@ def test_max_before_in_order_matches_brute_force(spark):
         earlier = [w for k2, s2, w in rows if k2 == k and s2 < seq]
         want.add((k, seq, v, max(earlier) if earlier else None))
     assert got == want
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.integers(0, 2), st.integers(0, 30), st.one_of(st.none(), st.integers(-50, 50))),
+                     min_size=1, max_size=60),
+       block=st.integers(1, 12))
+def test_max_before_in_order_any_blocks(spark, rows, block):
+    # Random keys, repeated order values and null values, cut into blocks of any size.
+    df = spark.createDataFrame(rows, "k long, seq long, v long")
+    def order(t):
+        return tuple((x is None, x or 0) for x in t)
+
+    got = sorted(((r["k"], r["seq"], r["v"], r["m"]) for r in
+                  max_before_in_order(df, ["k"], "seq", "v", block_size=block, out_col="m").collect()), key=order)
+    want = []
+    for k, seq, v in rows:
+        earlier = [w for k2, s2, w in rows if k2 == k and s2 < seq and w is not None]
+        want.append((k, seq, v, max(earlier) if earlier else None))
+    assert got == sorted(want, key=order)
