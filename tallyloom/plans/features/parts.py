@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tallyloom.functions.money import parse_money
 from tallyloom.functions.text import elapsed_seconds, postcode_district, whole_days_elapsed
 from tallyloom.operators.quantiles import median_and_count
+from tallyloom.plans.features.sentiment import customer_scores, score_summary
 from tallyloom.plans.finance.reports import first_landed_cost
 from tallyloom.sources.dataset import ShopDataset
 
@@ -85,10 +86,9 @@ def customer_email_features(ds: ShopDataset, as_of: dt.datetime = AS_OF) -> Data
 
 # Support -------------------------------------------------------------------
 
-def ticket_conversation_features(ds: ShopDataset) -> DataFrame:
-    """Message counts, customer message length, escalations and first response time per ticket."""
-    t = ds.table("support_tickets").where(F.size("messages") > 0)
-    msgs = F.col("messages")
+def conversation_columns(messages: Column) -> dict[str, Column]:
+    """Message counts, customer message length, escalations and first response time of a message array."""
+    msgs = messages
     customer = F.filter(msgs, lambda m: m["sender"] == "customer")
     n_customer = F.size(customer)
     total_len = F.aggregate(customer, F.lit(0).cast("bigint"),
@@ -99,11 +99,15 @@ def ticket_conversation_features(ds: ShopDataset) -> DataFrame:
     first_customer = F.get(customer, 0)["timestamp"]
     first_reply = F.get(F.filter(msgs, lambda m: m["sender"].isin("bot", "human")), 0)["timestamp"]
     response = F.coalesce(F.greatest(elapsed_seconds(first_customer, first_reply), F.lit(0.0)), F.lit(0.0))
-    return t.select("ticket_id", F.size(msgs).cast("int").alias("msg_count"),
-                    n_customer.cast("int").alias("customer_msg_count"),
-                    avg_len.cast("double").alias("avg_customer_msg_length"),
-                    escalations.cast("int").alias("n_escalations"),
-                    response.cast("double").alias("response_time_first_seconds"))
+    return {"msg_count": F.size(msgs).cast("int"), "customer_msg_count": n_customer.cast("int"),
+            "avg_customer_msg_length": avg_len.cast("double"), "n_escalations": escalations.cast("int"),
+            "response_time_first_seconds": response.cast("double")}
+
+
+def ticket_conversation_features(ds: ShopDataset) -> DataFrame:
+    """Message counts, customer message length, escalations and first response time per ticket."""
+    t = ds.table("support_tickets").where(F.size("messages") > 0)
+    return t.select("ticket_id", *[c.alias(n) for n, c in conversation_columns(F.col("messages")).items()])
 
 
 def order_support_features(ds: ShopDataset) -> DataFrame:
@@ -121,6 +125,39 @@ def order_support_features(ds: ShopDataset) -> DataFrame:
         F.col("first.satisfaction_rating").alias("satisfaction_rating"), "ticket_count")
 
 
+def order_ticket_features(ds: ShopDataset) -> DataFrame:
+    """Everything an order carries from its first linked ticket (smallest ticket_id), in one pass.
+
+    Each ticket row is projected once into its fields, conversation measures
+    and sentiment (pure projections of the row's message array), and one
+    aggregate per order keeps the first ticket's values.  The columns are
+    those of ``order_support_features`` (without the count) plus the
+    conversation and sentiment measures, null where the ticket has no
+    messages or no customer messages.
+    """
+    t = ds.table("support_tickets").where(F.col("related_order_id").isNotNull())
+    has_msgs = F.size("messages") > 0
+    conversation = {n: F.when(has_msgs, c) for n, c in conversation_columns(F.col("messages")).items()}
+    scored = t.select(F.col("related_order_id").alias("order_id"), "ticket_id", "category", "channel",
+                      "resolved_by", "resolution_time_minutes", "satisfaction_rating",
+                      *[c.alias(n) for n, c in conversation.items()],
+                      customer_scores(F.col("messages")).alias("_scores"))
+    has_scores = F.size("_scores") > 0
+    sentiment = {n: F.when(has_scores, c) for n, c in score_summary(F.col("_scores")).items()}
+    measures = [*conversation, *sentiment]
+    per_ticket = scored.select(*[c for c in scored.columns if c != "_scores"],
+                               *[c.alias(n) for n, c in sentiment.items()])
+    fields = ["category", "channel", "resolved_by", "resolution_time_minutes", "satisfaction_rating", *measures]
+    per = per_ticket.groupBy("order_id").agg(F.min_by(F.struct(*fields), "ticket_id").alias("first"))
+    return per.select(
+        "order_id", F.lit(1).alias("has_ticket"), F.col("first.category").alias("ticket_category"),
+        F.col("first.channel").alias("support_channel"),
+        F.coalesce(F.col("first.resolved_by"), F.lit("none")).alias("resolved_by"),
+        F.coalesce(F.col("first.resolution_time_minutes"), F.lit(0.0)).alias("resolution_time_minutes"),
+        F.col("first.satisfaction_rating").alias("satisfaction_rating"),
+        *[F.col(f"first.{m}").alias(m) for m in measures])
+
+
 def first_ticket_per_order(ds: ShopDataset) -> DataFrame:
     """Each linked order's first ticket id: the ticket whose features the order carries."""
     t = ds.table("support_tickets").where(F.col("related_order_id").isNotNull())
@@ -317,6 +354,7 @@ def lead_time_value(ds: ShopDataset) -> float | None:
 __all__ = [
     "AS_OF", "first_refund_per_order", "variant_stock_features", "customer_email_features",
     "ticket_conversation_features", "order_support_features", "first_ticket_per_order",
+    "conversation_columns", "order_ticket_features",
     "customer_address_features", "order_derived_features", "supplier_features", "lead_time_median",
     "lead_time_median_and_lines", "lead_time_value",
     "line_margin_features", "ads_daily_by_campaign", "line_ad_features", "line_catalog_features",
