@@ -166,11 +166,15 @@ def first_ticket_per_order(ds: ShopDataset) -> DataFrame:
 
 # Customers -------------------------------------------------------------------
 
+def address_columns() -> list[Column]:
+    """City and postcode district of a customer row; no other address detail."""
+    return [F.coalesce(F.col("city"), F.lit("unknown")).alias("city"),
+            postcode_district("postcode").alias("postcode_district")]
+
+
 def customer_address_features(ds: ShopDataset) -> DataFrame:
     """City and postcode district per customer; no other address detail."""
-    c = ds.table("shop_customers")
-    return c.select("customer_id", F.coalesce(F.col("city"), F.lit("unknown")).alias("city"),
-                    postcode_district("postcode").alias("postcode_district"))
+    return ds.table("shop_customers").select("customer_id", *address_columns())
 
 
 # Orders ------------------------------------------------------------------------
@@ -354,7 +358,7 @@ def lead_time_value(ds: ShopDataset) -> float | None:
 __all__ = [
     "AS_OF", "first_refund_per_order", "variant_stock_features", "customer_email_features",
     "ticket_conversation_features", "order_support_features", "first_ticket_per_order",
-    "conversation_columns", "order_ticket_features",
+    "conversation_columns", "order_ticket_features", "address_columns",
     "customer_address_features", "order_derived_features", "supplier_features", "lead_time_median",
     "lead_time_median_and_lines", "lead_time_value",
     "line_margin_features", "ads_daily_by_campaign", "line_ad_features", "line_catalog_features",
