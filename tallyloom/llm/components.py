@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.joins import join_hot
 from tallyloom.session import run_folder
 
 
@@ -36,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         seen, turn = state, turn + 1
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b").distinct()
+        large = join_hot(both.where("b > a"), least, ["a"]).select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        small = join_hot(large, least, ["a"]).where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = small.union(least).distinct()

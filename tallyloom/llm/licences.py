@@ -13,6 +13,8 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.llm.joins import join_hot
+
 # Short notices of common licences, as their projects ask to put them into files.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -110,7 +112,7 @@ def find_licences(files: DataFrame, templates: DataFrame | None = None, path_col
     close = (vectors.join(F.broadcast(models), "term").groupBy("part", "template").agg(F.round(F.sum(F.col("weight") * F.col("share")), 9).alias("similarity"))
              .where(F.col("similarity") >= least_similarity).join(F.broadcast(numbered.select("template", "licence")), "template"))
     best = close.groupBy("part").agg(F.min(F.struct((-F.col("similarity")).alias("distance"), "licence")).alias("best"))
-    own = likely.select("path", "part").join(best, "part").groupBy("path").agg(F.min("best").alias("best")).select(
+    own = join_hot(likely.select("path", "part"), best, ["part"]).groupBy("path").agg(F.min("best").alias("best")).select(
         "path", F.col("best.licence").alias("licence"), (-F.col("best.distance")).alias("similarity"))
     return _with_folders(rows.select("path").distinct(), own, is_licence_file).withColumnRenamed("path", path_col)
 
@@ -125,7 +127,7 @@ def _with_folders(paths: DataFrame, own: DataFrame, is_licence_file: Column) ->
     steps = F.split("folder", "/")
     above = folders.select("folder", F.explode(F.sequence(F.lit(0), F.size(steps))).alias("depth")).withColumn("above", F.array_join(F.slice(steps, 1, F.col("depth")), "/"))
     nearest = above.join(granted, "above").groupBy("folder").agg(F.max_by("grant", "depth").alias("grant"))
-    return files.join(nearest, "folder", "left").select(
+    return join_hot(files, nearest, ["folder"], "left").select(
         "path", F.coalesce("licence", "grant.licence").alias("licence"),
         F.when(F.col("licence").isNotNull(), "notice").when(F.col("grant").isNotNull(), "folder").alias("found"), "similarity",
         F.when(F.col("licence").isNull(), F.col("grant.path")).alias("licence_path"))

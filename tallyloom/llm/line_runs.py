@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.llm.joins import join_hot
 from tallyloom.session import run_folder
 
 DOC = ["id", "version"]
@@ -66,7 +67,7 @@ def _later_copies(lines: DataFrame, folder: str, min_words: int) -> DataFrame:
     words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     full = lines.select(*DOC, "pos", line.alias("line")).where("line <> ''").select(*DOC, "pos", F.xxhash64("line").alias("rank"), words.alias("words"))
     repeated = full.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
-    full.join(repeated.withColumn("again", F.lit(True)), "rank", "left").write.parquet(f"{folder}/lines")
+    join_hot(full, repeated.withColumn("again", F.lit(True)), ["rank"], "left").write.parquet(f"{folder}/lines")
     full = spark.read.parquet(f"{folder}/lines")
 
     in_doc = Window.partitionBy(*DOC)
@@ -102,7 +103,7 @@ def _later_copies(lines: DataFrame, folder: str, min_words: int) -> DataFrame:
     interval = ["length", "head", "end"]
     place = F.struct("id", "version", "first")
     kept = named.groupBy(*interval).agg(F.min(place).alias("kept"), F.max(place).alias("latest")).where("kept < latest").drop("latest")
-    return named.join(kept, interval).where(place > F.col("kept")).select(*DOC, "first", "last")
+    return join_hot(named, kept, interval).where(place > F.col("kept")).select(*DOC, "first", "last")
 
 
 def _double(ranks: DataFrame, length: int, path: str) -> DataFrame:

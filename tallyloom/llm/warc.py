@@ -28,6 +28,7 @@ from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourc
 
 from tallyloom.llm.batches import bounded_slices
 from tallyloom.llm.files import create, locate
+from tallyloom.llm.joins import join_hot
 
 SCHEMA = ("record_id string, record_type string, target_uri string, date string, refers_to string, "
           "payload_digest string, payload_length long, payload binary")
@@ -280,7 +281,7 @@ def archive_pages(pages: DataFrame, folder: str, date: str, id_col: str = "page_
     # The digest in base 32: 40 hexadecimal digits are 32 groups of five bits.
     revisit = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
     name = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(c.cast("string"), F.lit("none")))
-    records = rows.join(first, "sha1", "left").select(
+    records = join_hot(rows, first, ["sha1"], "left").select(
         name(F.col("id")).alias("record_id"), F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         F.col("url").alias("target_uri"), F.lit(date).alias("date"), F.when(revisit, name(F.col("first"))).alias("refers_to"),
         F.concat(F.lit("sha1:"), _base32("sha1")).alias("payload_digest"), F.octet_length("payload").cast("long").alias("payload_length"),
