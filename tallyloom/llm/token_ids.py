@@ -21,12 +21,14 @@ from tallyloom.llm.batches import ranges
 class WordEncoder:
     """A tokenizer file with a cache of at most about ``max_words`` encoded words."""
 
-    def __init__(self, path: str, max_words: int = 500_000):
+    def __init__(self, path: str, max_words: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
         # A tokenizer that keeps white space reads a word together with the space before it.
         self.keeps_space = self._encode([" a"])[0] != self._encode(["a"])[0]
+        self.folds_case = self._encode(["THE"]) == self._encode(["the"])
+        self.direct = all(self._encode_letters(w) == self._encode([self._spaced(w)])[0] for w in ("the", "Window", "qxzRvbk", "A"))
         self._clear()
 
     @property
@@ -36,6 +38,14 @@ class WordEncoder:
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def _spaced(self, word: str) -> str:
+        return " " + word if self.keeps_space else word
+
+    def _encode_letters(self, word: str) -> list[int]:
+        """Ids of a word of ASCII letters, which no rule before the merges can split."""
+        word = word.lower() if self.folds_case else word
+        return [token.id for token in self.tokenizer.model.tokenize("Ġ" + word if self.keeps_space else word)]
+
     def _clear(self) -> None:
         self.known: dict = {}
         self.ids = np.zeros(0, np.uint32)
@@ -68,8 +78,10 @@ class WordEncoder:
         if len(self.known) + len(missing) > self.max_words and self.known:
             self._clear()
             missing = set(chain.from_iterable(parts))
-        new = list(missing)
-        self._learn(new, self._encode([w[0] if isinstance(w, tuple) else " " + w if self.keeps_space else w for w in new]))
+        letters = [w for w in missing if self.direct and isinstance(w, str) and w.isascii() and w.isalpha()]
+        self._learn(letters, [self._encode_letters(w) for w in letters])
+        others = list(missing.difference(letters))
+        self._learn(others, self._encode([w[0] if isinstance(w, tuple) else self._spaced(w) for w in others]))
         count = np.fromiter(map(len, parts), np.int64, len(parts))
         at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(parts)), np.int64, int(count.sum()))
         lengths = self.lengths[at]
