@@ -4,7 +4,7 @@ Refund amounts and bank amounts arrive as text.  A value is a plain number
 when, after removing surrounding white space, it is an optional leading minus,
 digits, an optional point with up to four decimals, and optionally an
 exponent (``1e3`` reads as 1000).  Anything else -- blank, ``NaN``, ``null``,
-``None``, ``N/A``, thousands separators such as ``1,000.50`` -- reads as 0 so
+``None``, ``N/A``, thousands separators such as ``1,000.50``, numbers too large for the money type -- reads as 0 so
 that a rule sums what it can and the quarantine job lists what it could not.
 """
 
@@ -27,9 +27,9 @@ def _col(c: str | Column) -> Column:
 
 
 def is_plain_money(c: str | Column) -> Column:
-    """True when the trimmed text is a plain decimal number (never null)."""
+    """True when the trimmed text is a plain decimal number that fits the money type (never null)."""
     t = strip_ws(_col(c))
-    return F.coalesce(t.rlike(PLAIN_NUMBER), F.lit(False))
+    return F.coalesce(t.rlike(PLAIN_NUMBER) & t.try_cast(MONEY_TYPE).isNotNull(), F.lit(False))
 
 
 def parse_money(c: str | Column, dtype: T.DecimalType = MONEY_TYPE) -> Column:

@@ -8,20 +8,19 @@ and merge state) write under a new folder in the session's shared folder
 
 from __future__ import annotations
 
-import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators import ranking
 from tallyloom.plans.features import parts, sentiment, table
-from tallyloom.plans.finance import reports
+from tallyloom.plans.finance import customers, reports
 from tallyloom.plans.modeling import estimator, prepare, supervised
-from tallyloom.plans.reconcile import rules
+from tallyloom.plans.reconcile import masters, rules
 from tallyloom.plans.reconcile.summary import reconcile
 from tallyloom.session import run_folder, shared_dir
 from tallyloom.sources import profile
-from tallyloom.sources.dataset import open_dataset
+from tallyloom.sources.dataset import MissingTable, open_dataset
 from tallyloom.streaming import orders, stock
 
 
@@ -354,7 +353,13 @@ DEFAULT_TARGETS = ("has_refund", "satisfaction_rating", "total_price", "product_
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table, checkpointed once so that every training pass reads it directly."""
     shared_dir(spark)
-    return table.build_line_features(_ds(spark, data_dir)).checkpoint(eager=True)
+    ds = _ds(spark, data_dir)
+    orders_of = ds.lines().select("line_item_id", "order_id")  # no feature: its lines are held out together
+    return table.build_line_features(ds).join(orders_of, "line_item_id").checkpoint(eager=True)
+
+
+# Targets with few labelled rows learn from smaller batches.
+SMALL_BATCHES = {"satisfaction_rating": 64}
 
 
 def _summary_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
@@ -367,22 +372,23 @@ def _summary_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 
 def train_target_model(spark: SparkSession, data_dir: str, target: str = "has_refund",
-                       epochs: int = 10) -> DataFrame:
+                       epochs: int = 50) -> DataFrame:
     """Train the network for ``target``, save it, and return its summary with top features."""
-    model = estimator.train_target(spark, _features(spark, data_dir), target, epochs=epochs)
+    model = estimator.train_target(spark, _features(spark, data_dir), target, epochs=epochs, group="order_id")
     path = run_folder(spark, "models") + f"/{target}"
     estimator.save_model(spark, model, path)
     top = ", ".join(name for name, _ in model.importance[:5])
     return _summary_frame(spark, [{**model.summary, "detail": f"model={path}; top={top}"}])
 
 
-def evaluate_default_targets(spark: SparkSession, data_dir: str, epochs: int = 10) -> DataFrame:
+def evaluate_default_targets(spark: SparkSession, data_dir: str, epochs: int = 30) -> DataFrame:
     """Train and evaluate the eleven default targets on one feature table, one row each."""
     features = _features(spark, data_dir)
     rows = []
     for target in DEFAULT_TARGETS:
         try:
-            model = estimator.train_target(spark, features, target, epochs=epochs, with_importance=False)
+            model = estimator.train_target(spark, features, target, epochs=epochs, with_importance=False, group="order_id",
+                                           batch_size=SMALL_BATCHES.get(target, 512))
             rows.append(model.summary)
         except estimator.ConstantTarget as err:
             rows.append({"target": target, "status": "constant", "detail": str(err)})
@@ -390,18 +396,23 @@ def evaluate_default_targets(spark: SparkSession, data_dir: str, epochs: int = 1
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, target: str = "has_refund",
-                           epochs: int = 10) -> DataFrame:
+                           epochs: int = 50) -> DataFrame:
     """Features ranked by how much shuffling each raises the holdout loss of the ``target`` model."""
-    model = estimator.train_target(spark, _features(spark, data_dir), target, epochs=epochs)
+    model = estimator.train_target(spark, _features(spark, data_dir), target, epochs=epochs, group="order_id")
     return estimator.importance_frame(spark, model)
 
 
-def top_feature_insights(spark: SparkSession, data_dir: str, targets: tuple[str, ...] = ("has_refund", "total_price"),
-                         epochs: int = 10) -> DataFrame:
-    """Top three features per target and one sentence naming them."""
+def top_feature_insights(spark: SparkSession, data_dir: str, targets: tuple[str, ...] | None = None,
+                         epochs: int = 30) -> DataFrame:
+    """Top three features per target and one sentence naming them, for all default targets unless given."""
     features = _features(spark, data_dir)
-    frames = [estimator.importance_frame(spark, estimator.train_target(spark, features, t, epochs=epochs))
-              for t in targets]
+    frames = []
+    for target in targets or DEFAULT_TARGETS:
+        try:
+            model = estimator.train_target(spark, features, target, epochs=epochs, group="order_id", batch_size=SMALL_BATCHES.get(target, 512))
+        except estimator.ConstantTarget:
+            continue
+        frames.append(estimator.importance_frame(spark, model))
     importance = frames[0]
     for f in frames[1:]:
         importance = importance.unionByName(f)
@@ -412,26 +423,74 @@ BRIEF_FEATURES = ("product_type", "option1_value", "quantity", "price", "utm_sou
 
 
 def recommendation_briefs(spark: SparkSession, data_dir: str, target: str = "has_refund",
-                          epochs: int = 10) -> DataFrame:
+                          epochs: int = 50) -> DataFrame:
     """A text brief per scored feature row: prediction, supplied features and top drivers."""
     features = _features(spark, data_dir)
-    model = estimator.train_target(spark, features, target, epochs=epochs)
+    model = estimator.train_target(spark, features, target, epochs=epochs, group="order_id")
     requests = features.select(F.col("line_item_id").alias("request_id"),
-                               F.to_json(F.struct(*BRIEF_FEATURES)).alias("request"))
+                               F.to_json(F.struct(*table.FEATURES)).alias("request"))
     scored = estimator.score_requests(requests, model).withColumnRenamed("request_id", "line_item_id")
     scored = scored.join(features.select("line_item_id", *BRIEF_FEATURES), "line_item_id")
     return estimator.recommendation_briefs(scored, list(BRIEF_FEATURES), estimator.importance_frame(spark, model),
                                            target, model.encoding.task)
 
 
+# Master tables, customers and splits --------------------------------------------------
+
+def discount_code_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return masters.discount_code_breaks(_ds(spark, data_dir))
+
+
+def email_campaign_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return masters.email_campaign_breaks(_ds(spark, data_dir))
+
+
+def supplier_terms_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return masters.supplier_terms_breaks(_ds(spark, data_dir))
+
+
+def order_discount_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return masters.order_discount_terms(_ds(spark, data_dir))
+
+
+def reconcile_added_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checks of the master tables, added to one run of the built-in rules; a row per added rule."""
+    out = run_folder(spark, "reconcile")
+    summary = reconcile(_ds(spark, data_dir), out, added=masters.MASTER_RULES)
+    errors = spark.read.schema("rule_id string, error string").parquet(f"{out}/errors")
+    added = summary.where(F.col("rule_id").isin([rule.rule_id for rule in masters.MASTER_RULES])).join(errors, "rule_id", "left")
+    failed = F.max(F.col("status") == "FAIL").over(Window.partitionBy(F.lit(1)))  # a row per rule
+    return added.select("rule_id", "status", "violations", "error", (~failed).alias("overall_pass"))
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_cohorts(_ds(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.products_bought_together(_ds(spark, data_dir))
+
+
+def split_lines_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines labelled by whether their order was refunded, with whole orders held out."""
+    ds = _ds(spark, data_dir)
+    refunded = ds.table("refunds").select("order_id").distinct().withColumn("refunded", F.lit(1))
+    lines = ds.lines().select("line_item_id", "order_id").join(refunded, "order_id", "left").select(
+        "line_item_id", "order_id", F.coalesce("refunded", F.lit(0)).alias("label"))
+    return ranking.split_groups(spark, lines, "order_id", "label").select("line_item_id", "order_id", "label", "holdout")
+
+
 # Incremental jobs -------------------------------------------------------------------
 
-def _stock_source(data_dir: str) -> tuple[str, str]:
-    """Folder and file pattern of the stock movements to stream from a dataset folder."""
-    folder = f"{data_dir.rstrip('/')}/stock_movements"
-    if os.path.isdir(folder):
-        return folder, "*.parquet"
-    return data_dir, "stock_movements.parquet"
+def _stock_source(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Folder and file pattern of the stock movements to stream; the table may be a file or a folder in any store."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    for name in ("stock_movements.parquet", "stock_movements"):
+        path = hadoop.Path(f"{data_dir.rstrip('/')}/{name}")
+        store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if store.exists(path):
+            return (str(path), "*.parquet") if store.getFileStatus(path).isDirectory() else (data_dir, name)
+    raise MissingTable("stock_movements")
 
 
 def stock_movement_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -442,17 +501,15 @@ def stock_movement_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_variant_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock per variant and location maintained from the movements read as a stream."""
     run = run_folder(spark, "stream_variant_stock")
-    source, pattern = _stock_source(data_dir)
+    source, pattern = _stock_source(spark, data_dir)
     return stock.run_stock_stream(spark, source, f"{run}/table", f"{run}/checkpoint", file_glob=pattern)
 
 
 def upsert_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current orders merged from the re-sent order versions into a stored table.
 
-    The whole export is merged once and then again, as a rerun would; the
-    second merge leaves the table unchanged.
+    A rerun leaves the table unchanged.
     """
     table_dir = run_folder(spark, "current_orders")
     raw = _ds(spark, data_dir).table("shop_orders")
-    orders.merge_order_versions(spark, raw, table_dir)
     return orders.merge_order_versions(spark, raw, table_dir)

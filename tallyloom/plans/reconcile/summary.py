@@ -11,14 +11,17 @@ empty input cannot be judged, is SKIP with 0 violations.
 from __future__ import annotations
 
 import sys
+from collections import Counter
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.plans.reconcile import rules
+from tallyloom.session import build_session
 from tallyloom.sources.dataset import ShopDataset, open_dataset
 
 
@@ -62,14 +65,11 @@ CATALOGUE: tuple[Rule, ...] = (
 SUMMARY_SCHEMA = "rule_id string, status string, violations bigint, overall_pass boolean"
 
 
-def _run_rule(ds: ShopDataset, rule: Rule, violations_dir: str) -> tuple[str, int]:
-    missing = ds.missing(rule.needs)
-    if missing:
-        return "SKIP", 0
-    for name in rule.skip_when_empty:
-        if ds.table(name).isEmpty():
-            return "SKIP", 0
+def _run_rule(ds: ShopDataset, rule: Rule, violations_dir: str) -> tuple[str, int, str | None]:
+    """Status, number of violations, and the text of an error that the rule or its tables raised."""
     try:
+        if ds.missing(rule.needs) or any(ds.table(name).isEmpty() for name in rule.skip_when_empty):
+            return "SKIP", 0, None
         result = rule.check(ds)
         if rule.passed_flag:
             result = result.where(~F.col("passed"))
@@ -77,13 +77,16 @@ def _run_rule(ds: ShopDataset, rule: Rule, violations_dir: str) -> tuple[str, in
         (result.select(F.to_json(F.struct(*result.columns)).alias("detail"))
          .write.mode("errorifexists").parquet(path))
         count = ds.spark.read.parquet(path).count()
-    except Exception:
-        return "FAIL", 0
-    return ("FAIL" if count > 0 else "PASS"), count
+    except Exception as err:
+        return "FAIL", 0, str(err)
+    return ("FAIL" if count > 0 else "PASS"), count, None
 
 
-def reconcile(ds: ShopDataset, out_dir: str, parallel_rules: int = 8) -> DataFrame:
-    """Run the catalogue; write ``violations`` and ``summary`` under ``out_dir``.
+def reconcile(ds: ShopDataset, out_dir: str, parallel_rules: int = 8, added: Sequence[Rule] = ()) -> DataFrame:
+    """Run the catalogue and ``added`` rules; write ``violations``, ``summary`` and ``errors`` under ``out_dir``.
+
+    An added rule is a ``Rule`` with a name of its own, the function that
+    returns its violating rows, and the tables it needs.
 
     Rules are independent Spark jobs; up to ``parallel_rules`` of them are
     submitted at once from driver threads so that small rules fill the
@@ -91,12 +94,18 @@ def reconcile(ds: ShopDataset, out_dir: str, parallel_rules: int = 8) -> DataFra
     rule_id, status, violations and overall_pass (true on every row when no
     rule fails).
     """
+    rules_to_run = [*CATALOGUE, *added]
+    taken = [name for name, n in Counter(r.rule_id for r in rules_to_run).items() if n > 1]
+    if taken:
+        raise ValueError(f"rule names already taken: {', '.join(taken)}")
     violations_dir = f"{out_dir}/violations"
     with ThreadPoolExecutor(max_workers=max(1, parallel_rules)) as pool:
-        outcomes = list(pool.map(lambda r: _run_rule(ds, r, violations_dir), CATALOGUE))
-    results = [(r.rule_id, *o) for r, o in zip(CATALOGUE, outcomes)]
-    overall = all(status != "FAIL" for _, status, _ in results)
-    rows = [(rid, status, int(n), overall) for rid, status, n in results]
+        outcomes = list(pool.map(lambda r: _run_rule(ds, r, violations_dir), rules_to_run))
+    results = [(r.rule_id, *o) for r, o in zip(rules_to_run, outcomes)]
+    overall = all(status != "FAIL" for _, status, _, _ in results)
+    rows = [(rid, status, int(n), overall) for rid, status, n, _ in results]
+    errors = [(rid, error) for rid, _, _, error in results if error]
+    ds.spark.createDataFrame(errors, "rule_id string, error string").coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/errors")
     summary = ds.spark.createDataFrame(rows, SUMMARY_SCHEMA)
     summary.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/summary")
     return ds.spark.read.schema(SUMMARY_SCHEMA).parquet(f"{out_dir}/summary")
@@ -108,7 +117,7 @@ def main(argv: list[str] | None = None) -> int:
     if len(args) != 2:
         print("usage: summary DATA_DIR OUT_DIR", file=sys.stderr)
         return 2
-    spark = SparkSession.builder.getOrCreate()
+    spark = build_session()
     summary = reconcile(open_dataset(spark, args[0]), args[1]).orderBy("rule_id").collect()
     for row in summary:
         print(f"{row['status']:4}  {row['rule_id']}  {row['violations']}")

@@ -36,13 +36,15 @@ def _read_one(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     schema = SHOP_SCHEMAS.get(name)
     candidates = [(f"{root}/{name}.parquet", "parquet"), (f"{root}/{name}", "parquet"),
                   (f"{root}/{name}.csv", "csv"), (f"{root}/{name}.json", "json")]
+    if schema is None:
+        candidates = candidates[:2]  # text formats need a declared schema
     for path, fmt in candidates:
         try:
             if fmt == "parquet":
                 reader = spark.read.schema(schema) if schema is not None else spark.read
                 return reader.parquet(path)
             if fmt == "json":
-                return read_json_table(spark, path, name)
+                return read_json_table(spark, path, name, holds_array(spark, path))
             return read_csv_table(spark, path, name)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
@@ -95,6 +97,14 @@ def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool =
                        for f in schema.fields])
 
 
+def holds_array(spark: SparkSession, path: str) -> bool:
+    """Whether JSON files hold one array each rather than an object per line; neither is an error."""
+    first = spark.read.text(path).select(F.ltrim("value").alias("value")).where("value <> ''").first()
+    if first is not None and first["value"][0] not in "[{":
+        raise ValueError(f"{path} holds neither a JSON array nor JSON objects by line")
+    return first is not None and first["value"].startswith("[")
+
+
 def read_json_table(spark: SparkSession, path: str, name: str, array_file: bool = False) -> DataFrame:
     """Read JSON rows with the declared schema: JSON Lines, or one JSON array per file.
 
@@ -102,7 +112,7 @@ def read_json_table(spark: SparkSession, path: str, name: str, array_file: bool
     support-conversation export does) is read whole by one task per file.
     """
     return (spark.read.schema(SHOP_SCHEMAS[name]).option("multiLine", array_file)
-            .option("mode", "PERMISSIVE").json(path))
+            .option("mode", "FAILFAST").json(path))
 
 
 class ShopDataset:
@@ -167,5 +177,9 @@ class ShopDataset:
 
 
 def open_dataset(spark: SparkSession, root: str) -> ShopDataset:
-    """Open the dataset folder ``root``; nothing is read until a job asks."""
+    """Open the dataset folder ``root``; nothing is read until a job asks.
+
+    Months, days and hours are those of UTC, so the session's time zone is set to it.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return ShopDataset(spark, root)

@@ -13,7 +13,7 @@ import pandas as pd
 
 TABLES = ("shop_orders", "order_lines", "product_variants", "shop_customers", "refunds",
           "stock_movements", "purchase_orders", "po_lines", "ad_daily", "email_events",
-          "support_tickets", "bank_transactions")
+          "support_tickets", "bank_transactions", "discount_codes", "suppliers", "email_campaigns")
 
 
 def data_dir(scale: str) -> str:
