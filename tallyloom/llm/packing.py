@@ -85,7 +85,7 @@ def cut(lengths: np.ndarray, capacity: int, piece: int) -> tuple[np.ndarray, np.
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
-                   capacity: int = 2048, piece_tokens: int = 512, windows_at_once: int = 256, with_ids: bool = False) -> DataFrame:
+                   capacity: int = 2048, piece_tokens: int = 512, windows_at_once: int = 128, with_ids: bool = False) -> DataFrame:
     """Pack whole documents into windows of at most ``capacity`` tokens.
 
     Returns a row per piece: id_col, start (ids of its document before it),

@@ -18,6 +18,16 @@ from tokenizers import Tokenizer
 from tallyloom.llm.batches import ranges
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter by which byte-level vocabularies write each byte: itself if printable, else the next free one."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(others)}
+
+
+LETTER_OF = _byte_letters()
+
+
 class WordEncoder:
     """A tokenizer file with a cache of at most about ``max_words`` encoded words."""
 
@@ -27,8 +37,9 @@ class WordEncoder:
         self.max_words = max_words
         # A tokenizer that keeps white space reads a word together with the space before it.
         self.keeps_space = self._encode([" a"])[0] != self._encode(["a"])[0]
+        self.signs = {sign: self._encode_piece(sign) for sign in ",."}
         self.folds_case = self._encode(["THE"]) == self._encode(["the"])
-        self.direct = all(self._encode_letters(w) == self._encode([self._spaced(w)])[0] for w in ("the", "Window", "qxzRvbk", "A"))
+        self.direct = all(self._encode_letters(w) == self._encode([self._spaced(w)])[0] for w in ("the", "Window", "qxzRvbk", "A", "éèÉtud", "straße", "The,", "née."))
         self._clear()
 
     @property
@@ -42,9 +53,22 @@ class WordEncoder:
         return " " + word if self.keeps_space else word
 
     def _encode_letters(self, word: str) -> list[int]:
-        """Ids of a word of ASCII letters, which no rule before the merges can split."""
-        word = word.lower() if self.folds_case else word
-        return [token.id for token in self.tokenizer.model.tokenize("Ġ" + word if self.keeps_space else word)]
+        """Ids of a word that ``_is_plain`` allows: its letters are one piece for the merges, a closing sign another."""
+        if word[-1] in ",.":
+            return self._encode_letters(word[:-1]) + self.signs[word[-1]]
+        return self._encode_piece(self._spaced(word.lower() if self.folds_case else word))
+
+    def _encode_piece(self, piece: str) -> list[int]:
+        written = piece.replace(" ", "Ġ") if piece.isascii() else piece.encode().decode("latin-1").translate(LETTER_OF)
+        return [token.id for token in self.tokenizer.model.tokenize(written)]
+
+    @staticmethod
+    def _is_plain(word) -> bool:
+        """Western letters alone, or with a comma or full stop behind them."""
+        if not isinstance(word, str):
+            return False
+        letters = word[:-1] if word[-1:] in (",", ".") else word
+        return letters.isalpha() and max(letters) <= "ÿ"
 
     def _clear(self) -> None:
         self.known: dict = {}
@@ -78,7 +102,7 @@ class WordEncoder:
         if len(self.known) + len(missing) > self.max_words and self.known:
             self._clear()
             missing = set(chain.from_iterable(parts))
-        letters = [w for w in missing if self.direct and isinstance(w, str) and w.isascii() and w.isalpha()]
+        letters = [w for w in missing if self.direct and self._is_plain(w)]
         self._learn(letters, [self._encode_letters(w) for w in letters])
         others = list(missing.difference(letters))
         self._learn(others, self._encode([w[0] if isinstance(w, tuple) else self._spaced(w) for w in others]))
