@@ -16,6 +16,7 @@ from tallyloom.llm.decontamination import find_benchmark_passages
 from tallyloom.llm.line_runs import remove_repeated_runs
 from tallyloom.llm.packing import pack_documents
 from tallyloom.llm.quality import learn_quality, score_quality
+from tallyloom.llm.repeated_bytes import remove_repeated_bytes
 from tallyloom.llm.simhash import simhash_groups
 from tallyloom.llm.token_files import read_token_files, write_token_files
 from tallyloom.llm.topk_search import top_inner_products
@@ -44,6 +45,14 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_benchmark_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document once all strings of 200 bytes that occur twice are gone."""
+    return remove_repeated_bytes(table(spark, data_dir, "documents")).select(
+        "row.doc_id", F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["length"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash groups of all documents."""
     return simhash_groups(table(spark, data_dir, "documents"))
