@@ -7,8 +7,9 @@ always lie in runs of the same gram, wherever they stand.
 * Runs that are equal as a whole are counted, not compared: all their windows repeat.
 * Different runs of one gram meet in one task, each text once, where a suffix
   array finds the windows that they share.
-* A gram with very many different runs, such as one in a passage that countless
-  documents quote, is not gathered: its windows are counted one by one.
+* The runs of a gram with very many of them, such as one in a passage that
+  countless documents quote, are dealt to parts.  Each part goes through a suffix
+  array of its own, and the windows that it leaves open are counted over all parts.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.batches import bounded_slices, column_of
+from tallyloom.llm.batches import bounded_slices, column_of, ranges
 from tallyloom.llm.joins import join_hot
-from tallyloom.llm.suffix_groups import repeated_windows
+from tallyloom.llm.suffix_groups import window_classes
 from tallyloom.session import run_folder
 
 GRAM = 64
@@ -64,17 +65,18 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, text_col: str
     distinct = written(runs.groupBy("gram", "digest").agg(
         F.count("*").alias("copies"), F.min(F.struct("at", "first", "windows")).alias("place")), "distinct")
     shared = distinct.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    parts = F.ceil(F.col("kinds") / RUNS_A_GRAM)
     wanted = join_hot(distinct, shared, ["gram"]).groupBy("place.at").agg(F.collect_list(F.struct(
-        "place.first", "place.windows", "gram", "digest", "copies", (F.col("kinds") > RUNS_A_GRAM).alias("hot"))).alias("runs"))
+        "place.first", "place.windows", "gram", "digest", "copies", F.when(parts > 1, F.pmod(F.xxhash64("digest"), parts)).alias("part"))).alias("runs"))
     piece = lambda run: F.col("text").substr((run["first"] + 1).cast("int"), (run["windows"] + length - 1).cast("int"))
     # Cut first, then explode, so that no row carries the whole text.
-    cut = F.transform("runs", lambda run: F.struct(run["gram"], run["digest"], run["copies"], run["hot"], piece(run).alias("text")))
-    pieces = written(texts.join(wanted, "at").select(F.inline(cut).alias("gram", "digest", "copies", "hot", "text")), "pieces")
+    cut = F.transform("runs", lambda run: F.struct(run["gram"], run["part"], run["digest"], run["copies"], piece(run).alias("text")))
+    pieces = texts.join(wanted, "at").select(F.inline(cut).alias("gram", "part", "digest", "copies", "text"))
+    compared = written(pieces.repartition("gram", "part").sortWithinPartitions("gram", "part").mapInArrow(
+        lambda batches: _compare(batches, length), f"digest binary, spans {SPANS}, first long, window binary, copies long"), "compared")
 
-    sorted_runs = (pieces.where("not hot").select("gram", "digest", "copies", "text").repartition("gram").sortWithinPartitions("gram")
-                   .mapInArrow(lambda batches: _compare(batches, length), f"digest binary, spans {SPANS}"))
-    windows = pieces.where("hot").select("digest", "copies", "text").mapInArrow(
-        lambda batches: _windows(batches, length), "digest binary, copies long, first long, window binary")
+    sorted_runs = compared.where("spans is not null").select("digest", "spans")
+    windows = compared.where("window is not null").select("digest", "first", "window", "copies")
     again = windows.groupBy("window").agg(F.sum("copies").alias("total")).where("total > 1")
     counted = (join_hot(windows.where("copies = 1"), again, ["window"]).groupBy("digest")
                .agg(F.collect_list(F.struct("first", F.lit(length).cast("long").alias("length"))).alias("spans")))
@@ -100,14 +102,20 @@ def _without(text, removed):
     return F.unhex(F.array_join(gaps, ""))
 
 
-def _smallest_grams(data: np.ndarray, length: int) -> np.ndarray:
-    """For each window of ``data`` the smallest gram's hash, with the gram's place in the low bits."""
+def _grams(data: np.ndarray) -> np.ndarray:
+    """A hash of the gram at each place of ``data``."""
     grams, factor, size = BYTE_CODES[data], FACTOR, 1
     while size < GRAM:
         grams = grams[:-size] * np.uint64(factor) + grams[size:]
         factor, size = factor * factor % (1 << 64), size * 2
     grams ^= grams >> np.uint64(32)
     grams *= np.uint64(0xD6E8FEB86659FD93)
+    return grams
+
+
+def _smallest_grams(data: np.ndarray, length: int) -> np.ndarray:
+    """For each window of ``data`` the smallest gram's hash, with the gram's place in the low bits."""
+    grams = _grams(data)
     least = (grams >> PLACE_BITS << PLACE_BITS) | np.arange(len(grams), dtype=np.uint64)
     size, count = 1, length - GRAM + 1
     while size * 2 <= count:
@@ -143,51 +151,90 @@ def _cut(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
 
 
 def _compare(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Windows that different runs of a gram share; rows come sorted by gram."""
-    waiting: list[tuple[int, bytes, int, bytes]] = []
+    """Windows that different runs of a gram share; rows come sorted by gram and part."""
+    waiting: list[tuple[tuple[int, int | None], bytes, int, bytes]] = []
     held = 0
     for batch in batches:
-        for row in zip(*(column_of(batch, name).to_pylist() for name in ("gram", "digest", "copies", "text"))):
-            if held >= SORTED_BYTES and row[0] != waiting[-1][0]:
-                yield _shared(waiting, length)
+        columns = [column_of(batch, name).to_pylist() for name in ("gram", "part", "digest", "copies", "text")]
+        for gram, part, *run in zip(*columns):
+            if held >= SORTED_BYTES and (gram, part) != waiting[-1][0]:
+                yield from _shared(waiting, length)
                 waiting, held = [], 0
-            waiting.append(row)
-            held += len(row[3])
+            waiting.append(((gram, part), *run))
+            held += len(run[2])
     if waiting:
-        yield _shared(waiting, length)
+        yield from _shared(waiting, length)
+
 
+def _shared(runs: list[tuple[tuple[int, int | None], bytes, int, bytes]], length: int) -> Iterator[pa.RecordBatch]:
+    """Spans of the runs' repeated windows; of grams in parts, also the windows left to count.
 
-def _shared(runs: list[tuple[int, bytes, int, bytes]], length: int) -> pa.RecordBatch:
+    A repeated window is counted by its first copy, which stands for at least two.
+    """
+    digests = pa.array([run[1] for run in runs], pa.binary())
+    copies = np.array([run[2] for run in runs])
+    text = b"".join(run[3] for run in runs)
     sizes = np.array([len(run[3]) for run in runs])
-    begins = np.cumsum(sizes) - sizes
-    owner = np.repeat(np.arange(len(runs)), sizes - length + 1)
-    before = np.cumsum(sizes - length + 1) - (sizes - length + 1)
-    offset = np.arange(len(owner)) - before[owner]
-    again = repeated_windows(b"".join(run[3] for run in runs), begins[owner] + offset, length)
-    again &= np.array([run[2] == 1 for run in runs])[owner]  # runs with copies repeat as a whole
-    return _spans([run[1] for run in runs], owner[again], offset[again], length)
-
-
-def _spans(digests: list[bytes], owner: np.ndarray, offset: np.ndarray, length: int) -> pa.RecordBatch:
-    """One row for each run with repeated windows; neighbouring windows make one span."""
-    new = np.flatnonzero(np.diff(owner, prepend=-1).astype(bool) | (np.diff(offset, prepend=-2) != 1))
+    counts = sizes - length + 1
+    owner = np.repeat(np.arange(len(runs)), counts)
+    start = ranges(np.cumsum(sizes) - sizes, counts)
+    offset = ranges(np.zeros(len(runs), np.int64), counts)
+
+    alike = np.flatnonzero(_may_repeat(text, length)[start])
+    classes = _classes(text, start[alike], length)
+    _, leader, number, times = np.unique(classes, return_index=True, return_inverse=True, return_counts=True)
+    again = np.zeros(len(start), bool)
+    again[alike] = times[number] > 1
+    settled = again & (copies[owner] == 1)  # runs with copies repeat as a whole
+    if settled.any():
+        yield _rows(*_spans(digests, owner[settled], offset[settled], length))
+
+    in_parts = np.array([run[0][1] is not None for run in runs])[owner]
+    if in_parts.any():
+        leads = np.zeros(len(start), bool)
+        leads[alike[leader]] = True
+        to_count = np.flatnonzero(in_parts & (~again | leads))
+        names = [xxhash.xxh3_128_digest(text[i:i + length]) for i in start[to_count].tolist()]
+        yield _rows(digests.take(pa.array(owner[to_count])), None, pa.array(offset[to_count]), pa.array(names, pa.binary()),
+                    pa.array(np.where(again, 2, copies[owner])[to_count]))
+
+
+def _may_repeat(text: bytes, length: int) -> np.ndarray:
+    """False for windows with a gram that no other place of ``text`` has."""
+    slots = (_grams(np.frombuffer(text, np.uint8)) >> np.uint64(43)).astype(np.int64)
+    lonely = np.concatenate(([0], np.cumsum(np.bincount(slots)[slots] == 1)))
+    inside = length - GRAM + 1
+    return lonely[inside:] == lonely[:-inside]
+
+
+def _classes(text: bytes, starts: np.ndarray, length: int) -> np.ndarray:
+    """Numbers of equal windows; stretches of neighbouring windows that are equal as a whole are sorted once."""
+    if not len(starts):
+        return starts
+    new = np.flatnonzero(np.diff(starts, prepend=-2) != 1)
+    counts = np.diff(np.append(new, len(starts)))
+    known: dict[bytes, int] = {}
+    which = np.array([known.setdefault(text[a:a + n + length - 1], len(known)) for a, n in zip(starts[new].tolist(), counts.tolist())])
+    sizes = np.array([len(stretch) for stretch in known])
+    windows = sizes - length + 1
+    classes = window_classes(b"".join(known), ranges(np.cumsum(sizes) - sizes, windows), length)
+    return classes[ranges((np.cumsum(windows) - windows)[which], counts)]
+
+
+def _spans(digests: pa.Array, owner: np.ndarray, offset: np.ndarray, length: int) -> tuple[pa.Array, pa.Array]:
+    """Runs with repeated windows and their spans; neighbouring windows make one span."""
+    new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(offset, prepend=-2) != 1))
     counts = np.diff(np.append(new, len(owner)))
     owners, per_run = np.unique(owner[new], return_counts=True)
     spans = pa.StructArray.from_arrays([pa.array(offset[new]), pa.array(counts + length - 1)], names=["first", "length"])
-    return pa.RecordBatch.from_arrays([pa.array([digests[i] for i in owners.tolist()], pa.binary()),
-                                       pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(per_run)), pa.int32()), spans)], names=["digest", "spans"])
-
-
-def _windows(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Every window of every run, by its digest."""
-    for batch in bounded_slices(batches, "text", 1 << 18):
-        texts = column_of(batch, "text").to_pylist()
-        counts = np.array([len(text) - length + 1 for text in texts])
-        owner = pa.array(np.repeat(np.arange(len(texts)), counts))
-        digests = [xxhash.xxh3_128_digest(text[i:i + length]) for text in texts for i in range(len(text) - length + 1)]
-        yield pa.RecordBatch.from_arrays(
-            [column_of(batch, "digest").take(owner), column_of(batch, "copies").take(owner),
-             pa.array(np.concatenate([np.arange(n) for n in counts])), pa.array(digests, pa.binary())], names=["digest", "copies", "first", "window"])
+    return digests.take(pa.array(owners)), pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(per_run)), pa.int32()), spans)
+
+
+def _rows(digest: pa.Array, spans=None, first=None, window=None, copies=None) -> pa.RecordBatch:
+    kinds = {"spans": pa.list_(pa.struct([("first", pa.int64()), ("length", pa.int64())])), "first": pa.int64(), "window": pa.binary(), "copies": pa.int64()}
+    given = (spans, first, window, copies)
+    return pa.RecordBatch.from_arrays([digest, *(pa.nulls(len(digest), kind) if values is None else values for values, kind in zip(given, kinds.values()))],
+                                      names=["digest", *kinds])
 
 
 def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -97,18 +97,17 @@ def _order_groups(group_of: list[int], pointer: list[int], ascending: list[int],
     return np.array(order[1:]) - 1
 
 
-def repeated_windows(text: bytes, starts: np.ndarray, length: int) -> np.ndarray:
-    """Which of ``starts`` (ascending) begin ``length`` bytes that another of them begins too."""
+def window_classes(text: bytes, starts: np.ndarray, length: int) -> np.ndarray:
+    """A number for each of ``starts``, the same for those that begin the same ``length`` bytes."""
     wanted = np.zeros(len(text), bool)
     wanted[starts] = True
     order = suffix_array(text)
     order = order[wanted[order]]
-    found = np.zeros(len(text), bool)
+    new = np.ones(len(order), np.int64)
     windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), length)
     for first in range(0, len(order) - 1, 1 << 14):
-        part = order[first:first + (1 << 14) + 1]
-        bytes_of = windows[part]
-        same = (bytes_of[1:] == bytes_of[:-1]).all(axis=1)
-        found[part[1:][same]] = True
-        found[part[:-1][same]] = True
-    return found[starts]
+        bytes_of = windows[order[first:first + (1 << 14) + 1]]
+        new[first + 1:first + len(bytes_of)] = (bytes_of[1:] != bytes_of[:-1]).any(axis=1)
+    classes = np.zeros(len(text), np.int64)
+    classes[order] = np.cumsum(new) - 1
+    return classes[starts]

@@ -8,7 +8,7 @@ import pytest
 
 from tallyloom.llm import repeated_bytes
 from tallyloom.llm.repeated_bytes import remove_repeated_bytes
-from tallyloom.llm.suffix_groups import repeated_windows, suffix_array
+from tallyloom.llm.suffix_groups import suffix_array, window_classes
 
 
 def test_suffix_array_matches_sorting():
@@ -18,8 +18,9 @@ def test_suffix_array_matches_sorting():
         assert suffix_array(text).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_windows_counts_only_the_given_starts():
-    assert repeated_windows(b"abcxabc", np.array([0, 1, 4]), 3).tolist() == [True, False, True]
+def test_window_classes_tell_equal_windows():
+    classes = window_classes(b"abcxabc", np.array([0, 1, 4]), 3)
+    assert classes[0] == classes[2] != classes[1]
 
 
 def brute_force(texts, length):
@@ -43,7 +44,7 @@ def brute_force(texts, length):
     return Counter(out)
 
 
-@pytest.mark.parametrize("runs_a_gram", [512, 1])
+@pytest.mark.parametrize("runs_a_gram", [512, 5, 1])
 def test_removed_bytes_match_brute_force(spark, monkeypatch, runs_a_gram):
     monkeypatch.setattr(repeated_bytes, "RUNS_A_GRAM", runs_a_gram)
     monkeypatch.setattr(repeated_bytes, "SORTED_BYTES", 2000)
