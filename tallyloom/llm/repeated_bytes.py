@@ -60,31 +60,32 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, text_col: str
     rows = written(documents.select(F.monotonically_increasing_id().alias("at"), F.struct("*").alias("row")), "rows")
     texts = rows.select("at", F.coalesce(F.col("row")[text_col], F.lit("")).cast("binary").alias("text"))
     runs = written(texts.where(F.length("text") >= length).mapInArrow(
-        lambda batches: _cut(batches, length), "at long, first long, windows long, gram long, digest binary"), "runs")
+        lambda batches: _cut(batches, length), "at long, first int, windows int, gram long, digest long"), "runs")
 
-    distinct = written(runs.groupBy("gram", "digest").agg(
-        F.count("*").alias("copies"), F.min(F.struct("at", "first", "windows")).alias("place")), "distinct")
-    shared = distinct.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    # first() takes all its values from one row, so they name the place of one copy.
+    distinct = runs.groupBy("gram", "digest").agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("at", "first", "windows")])
+    kinds = distinct.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    distinct = written(join_hot(distinct, kinds, ["gram"], "left").where("copies > 1 or kinds > 1"), "distinct")
     parts = F.ceil(F.col("kinds") / RUNS_A_GRAM)
-    wanted = join_hot(distinct, shared, ["gram"]).groupBy("place.at").agg(F.collect_list(F.struct(
-        "place.first", "place.windows", "gram", "digest", "copies", F.when(parts > 1, F.pmod(F.xxhash64("digest"), parts)).alias("part"))).alias("runs"))
-    piece = lambda run: F.col("text").substr((run["first"] + 1).cast("int"), (run["windows"] + length - 1).cast("int"))
+    wanted = distinct.where("kinds > 1").groupBy("at").agg(F.collect_list(F.struct(
+        "first", "windows", "gram", "digest", "copies", F.when(parts > 1, F.pmod(F.xxhash64("digest"), parts)).alias("part"))).alias("runs"))
+    piece = lambda run: F.col("text").substr(run["first"] + 1, run["windows"] + length - 1)
     # Cut first, then explode, so that no row carries the whole text.
     cut = F.transform("runs", lambda run: F.struct(run["gram"], run["part"], run["digest"], run["copies"], piece(run).alias("text")))
     pieces = texts.join(wanted, "at").select(F.inline(cut).alias("gram", "part", "digest", "copies", "text"))
     compared = written(pieces.repartition("gram", "part").sortWithinPartitions("gram", "part").mapInArrow(
-        lambda batches: _compare(batches, length), f"digest binary, spans {SPANS}, first long, window binary, copies long"), "compared")
+        lambda batches: _compare(batches, length), f"gram long, digest long, spans {SPANS}, first long, window binary, copies long"), "compared")
 
-    sorted_runs = compared.where("spans is not null").select("digest", "spans")
-    windows = compared.where("window is not null").select("digest", "first", "window", "copies")
+    sorted_runs = compared.where("spans is not null").select("gram", "digest", "spans")
+    windows = compared.where("window is not null").select("gram", "digest", "first", "window", "copies")
     again = windows.groupBy("window").agg(F.sum("copies").alias("total")).where("total > 1")
-    counted = (join_hot(windows.where("copies = 1"), again, ["window"]).groupBy("digest")
+    counted = (join_hot(windows.where("copies = 1"), again, ["window"]).groupBy("gram", "digest")
                .agg(F.collect_list(F.struct("first", F.lit(length).cast("long").alias("length"))).alias("spans")))
-    whole = distinct.where("copies > 1").select("digest", F.array(F.struct(
-        F.lit(0).cast("long").alias("first"), (F.col("place.windows") + length - 1).alias("length"))).alias("spans"))
+    whole = distinct.where("copies > 1").select("gram", "digest", F.array(F.struct(
+        F.lit(0).cast("long").alias("first"), (F.col("windows") + length - 1).cast("long").alias("length"))).alias("spans"))
     found = whole.unionByName(sorted_runs).unionByName(counted)
 
-    spans = (join_hot(runs.select("at", F.col("first").alias("run_first"), "digest"), found, ["digest"])
+    spans = (join_hot(runs.select("at", F.col("first").alias("run_first"), "gram", "digest"), found, ["gram", "digest"])
              .select("at", F.transform("spans", lambda s: F.struct((s["first"] + F.col("run_first")).alias("first"), s["length"].alias("length"))).alias("spans"))
              .groupBy("at").agg(F.flatten(F.collect_list("spans")).alias("spans")))
     merged = spans.mapInArrow(_merge, f"at long, removed {SPANS}")
@@ -143,16 +144,16 @@ def _cut(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
             windows = np.diff(np.append(cuts, last))
             whole = cuts + length <= ends[document]
             cuts, windows, document = cuts[whole], windows[whole], document[whole]
-            digests = [xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(cuts.tolist(), (cuts + windows + length - 1).tolist())]
+            digests = [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(cuts.tolist(), (cuts + windows + length - 1).tolist())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(at[document]), pa.array(cuts - begins[document]), pa.array(windows),
-                 pa.array((least[cuts - block] >> PLACE_BITS).astype(np.int64)), pa.array(digests, pa.binary())],
+                [pa.array(at[document]), pa.array((cuts - begins[document]).astype(np.int32)), pa.array(windows.astype(np.int32)),
+                 pa.array((least[cuts - block] >> PLACE_BITS).astype(np.int64)), pa.array(np.array(digests, np.uint64).view(np.int64))],
                 names=["at", "first", "windows", "gram", "digest"])
 
 
 def _compare(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Windows that different runs of a gram share; rows come sorted by gram and part."""
-    waiting: list[tuple[tuple[int, int | None], bytes, int, bytes]] = []
+    waiting: list[tuple[tuple[int, int | None], int, int, bytes]] = []
     held = 0
     for batch in batches:
         columns = [column_of(batch, name).to_pylist() for name in ("gram", "part", "digest", "copies", "text")]
@@ -166,12 +167,12 @@ def _compare(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         yield from _shared(waiting, length)
 
 
-def _shared(runs: list[tuple[tuple[int, int | None], bytes, int, bytes]], length: int) -> Iterator[pa.RecordBatch]:
+def _shared(runs: list[tuple[tuple[int, int | None], int, int, bytes]], length: int) -> Iterator[pa.RecordBatch]:
     """Spans of the runs' repeated windows; of grams in parts, also the windows left to count.
 
     A repeated window is counted by its first copy, which stands for at least two.
     """
-    digests = pa.array([run[1] for run in runs], pa.binary())
+    names = pa.table({"gram": pa.array([run[0][0] for run in runs]), "digest": pa.array([run[1] for run in runs])})
     copies = np.array([run[2] for run in runs])
     text = b"".join(run[3] for run in runs)
     sizes = np.array([len(run[3]) for run in runs])
@@ -187,15 +188,15 @@ def _shared(runs: list[tuple[tuple[int, int | None], bytes, int, bytes]], length
     again[alike] = times[number] > 1
     settled = again & (copies[owner] == 1)  # runs with copies repeat as a whole
     if settled.any():
-        yield _rows(*_spans(digests, owner[settled], offset[settled], length))
+        yield _rows(*_spans(names, owner[settled], offset[settled], length))
 
     in_parts = np.array([run[0][1] is not None for run in runs])[owner]
     if in_parts.any():
         leads = np.zeros(len(start), bool)
         leads[alike[leader]] = True
         to_count = np.flatnonzero(in_parts & (~again | leads))
-        names = [xxhash.xxh3_128_digest(text[i:i + length]) for i in start[to_count].tolist()]
-        yield _rows(digests.take(pa.array(owner[to_count])), None, pa.array(offset[to_count]), pa.array(names, pa.binary()),
+        windows = [xxhash.xxh3_128_digest(text[i:i + length]) for i in start[to_count].tolist()]
+        yield _rows(names.take(pa.array(owner[to_count])), None, pa.array(offset[to_count]), pa.array(windows, pa.binary()),
                     pa.array(np.where(again, 2, copies[owner])[to_count]))
 
 
@@ -221,20 +222,20 @@ def _classes(text: bytes, starts: np.ndarray, length: int) -> np.ndarray:
     return classes[ranges((np.cumsum(windows) - windows)[which], counts)]
 
 
-def _spans(digests: pa.Array, owner: np.ndarray, offset: np.ndarray, length: int) -> tuple[pa.Array, pa.Array]:
+def _spans(names: pa.Table, owner: np.ndarray, offset: np.ndarray, length: int) -> tuple[pa.Table, pa.Array]:
     """Runs with repeated windows and their spans; neighbouring windows make one span."""
     new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(offset, prepend=-2) != 1))
     counts = np.diff(np.append(new, len(owner)))
     owners, per_run = np.unique(owner[new], return_counts=True)
     spans = pa.StructArray.from_arrays([pa.array(offset[new]), pa.array(counts + length - 1)], names=["first", "length"])
-    return digests.take(pa.array(owners)), pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(per_run)), pa.int32()), spans)
+    return names.take(pa.array(owners)), pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(per_run)), pa.int32()), spans)
 
 
-def _rows(digest: pa.Array, spans=None, first=None, window=None, copies=None) -> pa.RecordBatch:
+def _rows(names: pa.Table, spans=None, first=None, window=None, copies=None) -> pa.RecordBatch:
     kinds = {"spans": pa.list_(pa.struct([("first", pa.int64()), ("length", pa.int64())])), "first": pa.int64(), "window": pa.binary(), "copies": pa.int64()}
     given = (spans, first, window, copies)
-    return pa.RecordBatch.from_arrays([digest, *(pa.nulls(len(digest), kind) if values is None else values for values, kind in zip(given, kinds.values()))],
-                                      names=["digest", *kinds])
+    return pa.RecordBatch.from_arrays([*(column.combine_chunks() for column in names.columns), *(pa.nulls(len(names), kind) if values is None else values for values, kind in zip(given, kinds.values()))],
+                                      names=[*names.column_names, *kinds])
 
 
 def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
