@@ -97,7 +97,7 @@ class Probes:
 
 
 def find_leaks(codes: np.ndarray, probes: Probes, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Probe, place in ``codes`` and edits of every band in which a probe matches."""
+    """Probe, edits and end in ``codes`` of the best match in every band that holds one."""
     none = np.zeros(0, np.int64)
     hashes = gram_hashes(codes, probes.q)
     seen = sketch[hashes >> np.uint64(64 - SKETCH_BITS)]
@@ -129,7 +129,7 @@ def find_leaks(codes: np.ndarray, probes: Probes, sketch: np.ndarray) -> tuple[n
     probe, first = probe[kept], band[kept] * width - shift
     edits, end = banded_distance(codes, probes, probe, first, 2 * width)
     good = edits <= probes.edits[probe]
-    return probe[good], np.maximum(end - probes.length[probe], 0)[good], edits[good]
+    return probe[good], edits[good], end[good]
 
 
 def banded_distance(codes: np.ndarray, probes: Probes, probe: np.ndarray, first: np.ndarray, width: int,
@@ -248,17 +248,19 @@ class TextSearch:
         for group in [pieces] if len(pieces) == len(texts) else [[piece] for piece in pieces]:
             codes = [part for _, _, text in group for part in (characters(text), gap)]
             begins = np.cumsum([0] + [len(part) for part in codes])[:-1:2]
-            probe, place, edits = find_leaks(np.concatenate(codes), self.probes, self.sketch)
+            probe, edits, end = find_leaks(np.concatenate(codes), self.probes, self.sketch)
             if len(probe):
-                part = np.searchsorted(begins, place, side="right") - 1
-                place = place - begins[part] + np.array([start for _, start, _ in group])[part]
-                yield self._by_item(np.array([row for row, _, _ in group])[part], probe, place, edits)
+                # A match's last character lies in its text; a probe's length before it may be the text before.
+                part = np.searchsorted(begins, end - 1, side="right") - 1
+                place = np.maximum(end - self.probes.length[probe], begins[part])
+                moved = np.array([start for _, start, _ in group])[part] - begins[part]
+                yield self._by_item(np.array([row for row, _, _ in group])[part], probe, edits, place + moved, end + moved)
 
-    def _by_item(self, owner: np.ndarray, probe: np.ndarray, place: np.ndarray, edits: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _by_item(self, owner: np.ndarray, probe: np.ndarray, edits: np.ndarray, place: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
         keys, of = np.unique(np.stack((owner, self.probes.item[probe])), axis=1, return_inverse=True)
         first, last, least = np.full(keys.shape[1], 1 << 62), np.zeros(keys.shape[1], np.int64), np.full(keys.shape[1], 1 << 30)
         np.minimum.at(first, of, place)
-        np.maximum.at(last, of, place + self.probes.length[probe])
+        np.maximum.at(last, of, end)
         np.minimum.at(least, of, edits)
         distinct = np.unique(np.stack((of, probe)), axis=1)[0]
         return keys[0], keys[1], np.bincount(distinct, minlength=keys.shape[1]), least, first, last

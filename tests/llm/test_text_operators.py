@@ -130,6 +130,19 @@ def test_benchmark_passages_with_edits(spark):
     assert find_benchmark_passages(documents, benchmark.limit(0)).count() == 0
 
 
+def test_cut_passages_at_the_start_of_a_document(spark):
+    draw = random.Random(8)
+    items = [(i, prose(draw, 40)[:100 if i % 2 else 170]) for i in range(9)]
+    rows = []
+    for cut, (item, passage) in enumerate(items):
+        rows += [(2 * item, prose(draw, 50)), (2 * item + 1, passage[cut:] + " " + prose(draw, 50))]
+    documents = frame(spark, rows).coalesce(1)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = find_benchmark_passages(documents, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.first_char) for r in found} == {(2 * i + 1, i, 0) for i, _ in items}
+    assert {r.doc_id for r in drop_contaminated(documents, benchmark).collect()} == {2 * i for i, _ in items}
+
+
 def test_quality_is_learned_and_calibrated(spark):
     draw = random.Random(5)
     rows = [(i, prose(draw, 80) if i % 3 else " ".join(w.upper() + "!!" for w in prose(draw, 80).split())) for i in range(900)]
