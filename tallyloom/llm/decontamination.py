@@ -1,6 +1,7 @@
 """Benchmark passages in documents, by q-gram lemma filtering and banded alignment.
 
-Every benchmark item is cut into overlapping probes.  A region of text within
+Every benchmark item is cut into probes that start so close together that any
+passage of the stated size holds a whole one.  A region of text within
 ``k`` edits of a probe of ``m`` characters shares at least ``m + 1 - q (k + 1)``
 of its q-grams, and the shared ones lie on diagonals (place in the text less
 place in the probe) at most ``k`` apart.  Shared q-grams are therefore counted
@@ -23,7 +24,7 @@ from tallyloom.llm.batches import bounded_slices, column_of, ranges, texts_of
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SKETCH_BITS = 22
-PIECE = 1_000_000
+PIECE = 500_000
 
 
 def characters(text: str) -> np.ndarray:
@@ -58,7 +59,7 @@ def gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
 
 @dataclass
 class Probes:
-    """Benchmark probes and where each of their q-grams occurs."""
+    """Benchmark probes, which lie in order in the items' joined characters, and where each q-gram occurs there."""
 
     items: list
     item: np.ndarray
@@ -70,30 +71,40 @@ class Probes:
     grams: np.ndarray
     first: np.ndarray
     count: np.ndarray
-    probe: np.ndarray
     place: np.ndarray
+    probe: np.ndarray
+    probes: np.ndarray
     q: int
 
     @classmethod
     def of(cls, items: list[tuple], size: int, edit_rate: float, q: int) -> Probes:
-        rows, codes, hashes = [], [], []
+        """Probes for passages of ``size`` characters and for whole items that are shorter."""
+        rows, codes, hashes, places, begin = [], [], [], [], 0
         for number, (_, text) in enumerate(items):
             whole = characters(" ".join((text or "").split()))
-            last = max(0, len(whole) - size)
-            for start in sorted({*range(0, last, size // 2), last}) if len(whole) >= q else []:
-                part = whole[start:start + size]
-                # The most edits at which the lemma still asks for a shared q-gram.
-                edits = min(int(edit_rate * len(part)), len(part) // q - 1)
-                rows.append((number, start, len(part), edits, len(part) + 1 - q * (edits + 1)))
-                codes.append(np.pad(part, (0, size - len(part))))
-                hashes.append(gram_hashes(part, q))
-        table = np.array(rows, np.int64).reshape(-1, 5)
-        counts = np.array([len(h) for h in hashes], np.int64)
-        flat = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
+            if len(whole) < q:
+                continue
+            length = min(size, len(whole))
+            # The most edits at which the lemma still asks for a shared q-gram.
+            edits = min(int(edit_rate * length), length // q - 1)
+            # A passage's edits may all lie in one probe, so a probe allows as many and must not get too short for them.
+            step = min(q, length + 1 - q * (edits + 1)) if len(whole) > size else 1
+            length -= step - 1
+            last = len(whole) - length
+            rows += [(number, begin + start, length, edits, length + 1 - q * (edits + 1)) for start in (*range(0, last, step), last)]
+            codes.append(whole)
+            hashes.append(gram_hashes(whole, q))
+            places.append(begin + np.arange(len(hashes[-1])))
+            begin += len(whole)
+        item, start, length, edits, need = np.array(rows, np.int64).reshape(-1, 5).T
+        flat = np.concatenate([np.zeros(0, np.uint64), *hashes])
         order = np.argsort(flat, kind="stable")
+        place = np.concatenate([np.zeros(0, np.int64), *places])[order]
         grams, first, count = np.unique(flat[order], return_index=True, return_counts=True)
-        return cls([i for i, _ in items], *table.T, np.array(codes, np.uint32).reshape(-1, size), grams, first, count,
-                   np.repeat(np.arange(len(rows)), counts)[order], ranges(np.zeros(len(rows), np.int64), counts)[order], q)
+        # The probes that hold a q-gram whole follow one another.
+        probe = np.searchsorted(start + length, place + q)
+        return cls([i for i, _ in items], item, start, length, edits, need, np.concatenate([*codes, np.zeros(size, np.uint32)]), grams, first, count,
+                   place, probe, np.searchsorted(start, place, side="right") - probe, q)
 
 
 def find_leaks(codes: np.ndarray, probes: Probes, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,10 +127,11 @@ def find_leaks(codes: np.ndarray, probes: Probes, sketch: np.ndarray) -> tuple[n
     known = probes.grams[at] == hashes[places]
     places, at = places[known], at[known]
     posting = ranges(probes.first[at], probes.count[at])
-    probe = probes.probe[posting]
+    holders = probes.probes[posting]
+    probe = ranges(probes.probe[posting], holders)
     width = int(probes.edits.max()) + 1
     shift = int(probes.length.max())
-    diagonal = np.repeat(places, probes.count[at]) - probes.place[posting] + shift
+    diagonal = np.repeat(np.repeat(places, probes.count[at]) - probes.place[posting], holders) + probes.start[probe] + shift
     band = diagonal // width
     bands = (len(codes) + 2 * shift) // width + 2
     # Bands are two widths wide and start every width, so any match lies whole in one.
@@ -149,7 +161,7 @@ def banded_distance(codes: np.ndarray, probes: Probes, probe: np.ndarray, first:
             at = start[:, None] + offset + i
             there = text[np.where((at < 0) | (at >= padded), padded, at)]
             down = np.pad(row[:, 1:], ((0, 0), (0, 1)), constant_values=1 << 20) + 1
-            row = np.minimum(row + (there != probes.codes[which, i][:, None]), down)
+            row = np.minimum(row + (there != probes.codes[probes.start[which] + i][:, None]), down)
             row = np.minimum.accumulate(row - offset, axis=1) + offset
             done = probes.length[which] == i + 1
             if done.any():
@@ -175,9 +187,11 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_col:
                             q: int = 8, characters_at_once: int = 2_000_000) -> DataFrame:
     """Documents that hold passages of benchmark items, up to a few edits.
 
-    A probe of ``probe_size`` characters (all of a shorter item) matches where
-    the text differs by at most ``edit_rate`` of its characters inserted, left
-    out or changed; case and kinds of white space do not count.  Returns a row per
+    Any ``probe_size`` characters in a row of an item (all of a shorter item) are
+    found, wherever they start, if the text differs by at most ``edit_rate`` of
+    them inserted, left out or changed; case and kinds of white space do not
+    count.  Shorter passages may be missed.  To this end probes up to ``q - 1``
+    characters shorter are searched with as many edits.  Returns a row per
     document and item: id_col, item_id, probes (how many match), edits (of the
     best one), and first_char and last_char of the part they cover.
 

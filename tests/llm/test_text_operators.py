@@ -143,6 +143,19 @@ def test_cut_passages_at_the_start_of_a_document(spark):
     assert {r.doc_id for r in drop_contaminated(documents, benchmark).collect()} == {2 * i for i, _ in items}
 
 
+def test_partial_quotes_are_found_wherever_they_start(spark):
+    draw = random.Random(9)
+    item = prose(draw, 45)
+    rows = []
+    for start in range(len(item) - 99):
+        letters = list(item[start:start + 100])
+        for place in draw.sample(range(100), start % 9):
+            letters[place] = draw.choice(["", "#", letters[place] + "#"])
+        rows.append((start, prose(draw, 30) + " " + "".join(letters) + " " + prose(draw, 30)))
+    found = find_benchmark_passages(frame(spark, rows), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == {start for start, _ in rows}
+
+
 def test_quality_is_learned_and_calibrated(spark):
     draw = random.Random(5)
     rows = [(i, prose(draw, 80) if i % 3 else " ".join(w.upper() + "!!" for w in prose(draw, 80).split())) for i in range(900)]
