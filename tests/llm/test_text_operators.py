@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from tallyloom.llm.decontamination import drop_contaminated, find_benchmark_passages
-from tallyloom.llm.licences import find_licences
+from tallyloom.llm.licences import TEXTS, find_licences
 from tallyloom.llm.line_runs import remove_repeated_runs
 from tallyloom.llm.quality import fit_quality, learn_quality, score_quality
 from tallyloom.llm.simhash import BKTree, keep_one_per_group, simhash_groups
@@ -183,3 +183,41 @@ def test_licences_by_notice_and_folder(spark):
         "a/b/COPYING.md": ("proprietary", "notice", None), "a/c/d/three.txt": ("MIT", "folder", "a/LICENSE"), "four.txt": (None, None, None),
         None: (None, None, None), "a/c/LICENSE": ("MIT", "folder", "a/LICENSE"), "e/five.txt": ("GPL-3.0", "notice", None)}
     assert find_licences(files.limit(0)).count() == 0
+
+
+def test_standard_licence_texts_and_wrapped_headers(spark):
+    # Standard wording; the holders are made up for the test.
+    bsd = """Copyright (c) 2020, Amber Bolt
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+* Redistributions of source code must retain the above copyright notice, this
+  list of conditions and the following disclaimer.
+
+* Neither the name of the copyright holder nor the names of its
+  contributors may be used to endorse or promote products derived from
+  this software without specific prior written permission.
+"""
+    gpl = """/* Copyright (C) 2021 Cedar Drift. All rights reserved.
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */
+int main(void) { return 0; }
+"""
+    mit = """# Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software and associated documentation files (the "Software"), to deal
+# in the Software without restriction, including without limitation the rights
+# to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+# copies of the Software, and to permit persons to whom the Software is
+# furnished to do so, subject to the following conditions:
+"""
+    rows = [("b/LICENSE", bsd), ("b/one.c", "int one;"), ("b/two.c", gpl), ("b/three.py", mit + "print(3)"), ("c/LICENSE", "All rights reserved."), ("c/four.c", "int four;")]
+    rows += [(f"{path.stem}/COPYING", path.read_text()) for path in TEXTS.glob("*.txt")]
+    found = {r.path: r.licence for r in find_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {"b/LICENSE": "BSD-3-Clause", "b/one.c": "BSD-3-Clause", "b/two.c": "GPL-3.0", "b/three.py": "MIT", "c/LICENSE": "proprietary", "c/four.c": "proprietary",
+                     **{f"{path.stem}/COPYING": path.stem for path in TEXTS.glob("*.txt")}}
