@@ -24,7 +24,7 @@ import numpy as np
 BLOCK_IDS = 2048
 FINE, SLOTS, SHARES = 512, 4096, 64
 MOST = np.array([[20], [42]])  # 64ths that orders 1 and 2 may get
-RENEWALS = {0, 16, 64, 192, 512, 1152}
+RENEWALS = {0, *(1 << i for i in range(11)), *range(256, BLOCK_IDS, 256)}  # often at first, then now and then
 WORD, LOW_WORD = np.uint64(32), np.uint64(0xFFFFFFFF)
 
 
@@ -46,10 +46,10 @@ class _Model:
         self.none = np.uint32(vocabulary)
         self.rows = np.arange(blocks)
         self.bucket_at, self.slot_at = self.rows * self.buckets, self.rows * SLOTS
-        self.one_at, self.two_at = self.rows * 1024, self.rows * 1024
+        self.one_at, self.two_at = self.rows * 1024, self.rows * 2048
         self.counts = np.zeros(blocks * self.buckets, np.int32)
         self.after_one = np.full(blocks * 1024, self.none, np.uint16 if vocabulary < 1 << 16 else np.uint32)
-        self.after_two = np.full(blocks * 1024, self.none, np.uint16 if vocabulary < 1 << 16 else np.uint32)
+        self.after_two = np.full(blocks * 2048, self.none, np.uint16 if vocabulary < 1 << 16 else np.uint32)
         self.right = np.zeros((2, blocks), np.int32)
         self.seen = np.full((2, blocks), 2, np.int32)
         self.last = self.before = np.zeros(blocks, np.uint32)
@@ -78,7 +78,7 @@ class _Model:
         if self.step % 16 == 0:
             self.share = (1 + (MOST - 1) * self.right // self.seen).astype(np.uint32)
         self.one = self.one_at + (self.last & 1023)
-        self.two = self.two_at + ((self.last * np.uint32(31) + self.before) & 1023)
+        self.two = self.two_at + ((self.last * np.uint32(31) + self.before) & 2047)
         self.guess_one, self.guess_two = self.after_one[self.one], self.after_two[self.two]
         self.has_one, self.has_two = self.guess_one != self.none, self.guess_two != self.none
         share_two = self.share[1] * self.has_two

@@ -2,7 +2,7 @@
 
 Layout of a file, all numbers little-endian:
 
-* ``TOKENS2`` and a line feed, then the vocabulary size (u32);
+* ``TOKENS3`` and a line feed, then the vocabulary size (u32);
 * blocks of up to ``BLOCK_IDS`` ids: their number, the payload's bytes, and the
   CRC-32 of the ids as u32 numbers (each u32), then the payload;
 * a block of no ids, which ends the blocks;
@@ -27,7 +27,7 @@ from tallyloom.llm.files import create, locate
 from tallyloom.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
 from tallyloom.llm.token_ids import encode_documents, word_encoder
 
-MAGIC = b"TOKENS2\n"
+MAGIC = b"TOKENS3\n"
 BLOCKS_AT_ONCE = 2048
 
 

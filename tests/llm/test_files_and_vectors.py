@@ -47,6 +47,12 @@ def test_range_coder_round_trip(vocabulary):
         assert np.concatenate([*back, np.zeros(0, np.uint32)]).tolist() == ids[:count].tolist()
 
 
+def test_range_coder_learns_to_the_end_of_a_block():
+    draw = np.random.default_rng(1)
+    ids = np.concatenate((draw.integers(0, 256, 1200), draw.integers(300, 308, BLOCK_IDS - 1200)))
+    assert len(encode_blocks(ids, 50_257)[0]) < 2200
+
+
 def documents(spark):
     rows = [(i * 7 % 19, t) for i, t in enumerate(TEXTS)] + [(40, None), (None, "no id"), (41, "again"), (41, "again")]
     return spark.createDataFrame([(*r, 5) for r in rows], "doc_id long, text string, start int"), rows
