@@ -12,11 +12,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.llm.collocations import collocations
 from tallyloom.llm.decontamination import find_benchmark_passages
 from tallyloom.llm.line_runs import remove_repeated_runs
 from tallyloom.llm.packing import pack_documents
 from tallyloom.llm.quality import learn_quality, score_quality
 from tallyloom.llm.repeated_bytes import remove_repeated_bytes
+from tallyloom.llm.sharding import interleave_sources
 from tallyloom.llm.simhash import simhash_groups
 from tallyloom.llm.token_files import read_token_files, write_token_files
 from tallyloom.llm.topk_search import top_inner_products
@@ -91,3 +93,20 @@ def documents_without_repeated_runs(spark: SparkSession, data_dir: str) -> DataF
 def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into windows of 2048 tokens."""
     return pack_documents(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return collocations(table(spark, data_dir, "documents"))
+
+
+def mixed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in eight shards of equal length with the same mixture of sources.
+
+    Only the size and checksum of a text move with its row.
+    """
+    text = F.coalesce("text", F.lit(""))
+    rows = table(spark, data_dir, "documents").select("doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"),
+                                                      F.crc32(text.cast("binary")).alias("text_crc32"))
+    return interleave_sources(rows, shards=8).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                                                     F.lit(None).cast("int").alias("grown_shard"), "source")

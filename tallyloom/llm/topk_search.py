@@ -18,41 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LOWEST = np.iinfo(np.int64).min
-
-
-def quantise(vectors: pa.Array, scale: float) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Row numbers and integer matrix of the usable vectors, by dimension.
+from tallyloom.llm.vectors import product, quantise
 
-    A component becomes ``floor(scale * x)``, held where a sum of products
-    still fits in a long.  Null vectors, empty ones and those with null or
-    non-finite components are left out.
-    """
-    lengths = np.array([len(v) if v.is_valid else 0 for v in vectors] if vectors.null_count
-                       else np.diff(vectors.offsets.to_numpy()), dtype=np.int64)
-    flat = vectors.flatten()
-    values = flat.to_numpy(zero_copy_only=False).astype(np.float64)
-    starts = np.cumsum(lengths) - lengths
-    out = {}
-    for dim in np.unique(lengths[lengths > 0]).tolist():
-        rows = np.flatnonzero(lengths == dim)
-        matrix = values[starts[rows][:, None] + np.arange(dim)]
-        usable = np.isfinite(matrix).all(axis=1)
-        most = float(int((2**62 / dim) ** 0.5))
-        with np.errstate(over="ignore"):
-            whole = np.clip(np.floor(matrix[usable] * scale), -most, most).astype(np.int64)
-        out[dim] = (rows[usable], whole)
-    return out
-
-
-def product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """``left @ right.T`` as exact integers; in doubles where these are exact."""
-    if not left.size or not right.size:
-        return np.zeros((len(left), len(right)), np.int64)
-    most = float(np.abs(left).max()) * float(np.abs(right).max()) * left.shape[1]
-    if most < 2**53:
-        return (left.astype(np.float64) @ right.astype(np.float64).T).astype(np.int64)
-    return left @ right.T
+LOWEST = np.iinfo(np.int64).min
 
 
 class BestRows:
@@ -114,7 +82,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, id_col: str = "vec_
     vec_id and score; a query with fewer candidates than ``k`` gets them all.
 
     Rows without an id and vectors that are null, empty or hold null or
-    non-finite components take no part.  Vectors of different lengths are not
+    non-finite components take no part; components beyond about a million are an error.  Vectors of different lengths are not
     compared.  A repeated candidate row counts each time; of several vectors
     under one query id the smallest is the query.  An empty table gives no rows.
 
