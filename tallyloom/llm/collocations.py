@@ -83,8 +83,8 @@ def _counter(length: int, shared, shard_bytes: int):
     """Counts of the phrases of ``length`` words in each shard; for length 2 also of words, and of all words together."""
 
     def table(langs: pa.Array, dictionary: pa.Array, found: Phrases, size: int) -> Iterator[pa.RecordBatch]:
-        for first in range(0, len(found.count), 1 << 18):
-            part = found.where(slice(first, first + (1 << 18)))
+        for first in range(0, len(found.count), 1 << 16):
+            part = found.where(slice(first, first + (1 << 16)))
             word, lang = np.divmod(part.words - 1, len(langs))
             texts = [dictionary.take(pa.array(column)) for column in word.T]
             phrase = pc.binary_join_element_wise(*texts, pa.scalar(b" ", pa.large_binary())) if size > 1 else texts[0]
@@ -134,7 +134,7 @@ def _counter(length: int, shared, shard_bytes: int):
 
 
 def phrase_counts(documents: DataFrame, text_col: str = "text", lang_col: str = "lang", max_words: int = 3, min_count: int = 10,
-                  shard_bytes: int = 12 << 20) -> DataFrame:
+                  shard_bytes: int = 2 << 20) -> DataFrame:
     """All phrases of 1 to ``max_words`` (at least 2) words that occur ``min_count`` times in their language.
 
     Returns lang, phrase, words and n.  One more row a language, with a null phrase
