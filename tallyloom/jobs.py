@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators import ranking
-from tallyloom.plans.features import parts, sentiment, table
+from tallyloom.plans.features import lineage, parts, sentiment, table
 from tallyloom.plans.finance import customers, reports
 from tallyloom.plans.modeling import estimator, prepare, supervised
 from tallyloom.plans.reconcile import masters, rules
@@ -351,11 +351,23 @@ DEFAULT_TARGETS = ("has_refund", "satisfaction_rating", "total_price", "product_
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table, checkpointed once so that every training pass reads it directly."""
+    """The feature table, checkpointed once so that every training pass reads it directly.
+
+    The ids of each line's order, variant and customer are no features; they say what is held out
+    together.  The lines of a guest's order count as a customer of their own.
+    """
     shared_dir(spark)
     ds = _ds(spark, data_dir)
-    orders_of = ds.lines().select("line_item_id", "order_id")  # no feature: its lines are held out together
-    return table.build_line_features(ds).join(orders_of, "line_item_id").checkpoint(eager=True)
+    owners = (ds.lines().select("line_item_id", "order_id", "variant_id").join(ds.orders("customer_id").select("order_id", "customer_id"), "order_id", "left")
+              .withColumn("customer_id", F.coalesce(F.col("customer_id").cast("string"), F.concat(F.lit("order "), "order_id"))))
+    return table.build_line_features(ds).join(owners, "line_item_id").checkpoint(eager=True)
+
+
+def _train(spark: SparkSession, features: DataFrame, target: str, **settings) -> estimator.TrainedModel:
+    """Train for ``target``; what is held out depends on whose value it is."""
+    group = lineage.holdout_key(target)
+    others = {"order_id", *lineage.HOLDOUT_KEYS.values()} - {group}
+    return estimator.train_target(spark, features.drop(*others), target, group=group, **settings)
 
 
 # Targets with few labelled rows learn from smaller batches.
@@ -374,7 +386,7 @@ def _summary_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
 def train_target_model(spark: SparkSession, data_dir: str, target: str = "has_refund",
                        epochs: int = 50) -> DataFrame:
     """Train the network for ``target``, save it, and return its summary with top features."""
-    model = estimator.train_target(spark, _features(spark, data_dir), target, epochs=epochs, group="order_id")
+    model = _train(spark, _features(spark, data_dir), target, epochs=epochs)
     path = run_folder(spark, "models") + f"/{target}"
     estimator.save_model(spark, model, path)
     top = ", ".join(name for name, _ in model.importance[:5])
@@ -387,7 +399,7 @@ def evaluate_default_targets(spark: SparkSession, data_dir: str, epochs: int = 3
     rows = []
     for target in DEFAULT_TARGETS:
         try:
-            model = estimator.train_target(spark, features, target, epochs=epochs, with_importance=False, group="order_id",
+            model = _train(spark, features, target, epochs=epochs, with_importance=False,
                                            batch_size=SMALL_BATCHES.get(target, 512))
             rows.append(model.summary)
         except estimator.ConstantTarget as err:
@@ -398,7 +410,7 @@ def evaluate_default_targets(spark: SparkSession, data_dir: str, epochs: int = 3
 def permutation_importance(spark: SparkSession, data_dir: str, target: str = "has_refund",
                            epochs: int = 50) -> DataFrame:
     """Features ranked by how much shuffling each raises the holdout loss of the ``target`` model."""
-    model = estimator.train_target(spark, _features(spark, data_dir), target, epochs=epochs, group="order_id")
+    model = _train(spark, _features(spark, data_dir), target, epochs=epochs)
     return estimator.importance_frame(spark, model)
 
 
@@ -409,7 +421,7 @@ def top_feature_insights(spark: SparkSession, data_dir: str, targets: tuple[str,
     frames = []
     for target in targets or DEFAULT_TARGETS:
         try:
-            model = estimator.train_target(spark, features, target, epochs=epochs, group="order_id", batch_size=SMALL_BATCHES.get(target, 512))
+            model = _train(spark, features, target, epochs=epochs, batch_size=SMALL_BATCHES.get(target, 512))
         except estimator.ConstantTarget:
             continue
         frames.append(estimator.importance_frame(spark, model))
@@ -426,7 +438,7 @@ def recommendation_briefs(spark: SparkSession, data_dir: str, target: str = "has
                           epochs: int = 50) -> DataFrame:
     """A text brief per scored feature row: prediction, supplied features and top drivers."""
     features = _features(spark, data_dir)
-    model = estimator.train_target(spark, features, target, epochs=epochs, group="order_id")
+    model = _train(spark, features, target, epochs=epochs)
     requests = features.select(F.col("line_item_id").alias("request_id"),
                                F.to_json(F.struct(*table.FEATURES)).alias("request"))
     scored = estimator.score_requests(requests, model).withColumnRenamed("request_id", "line_item_id")

@@ -111,23 +111,24 @@ def receipt_movement_breaks(ds: ShopDataset) -> DataFrame:
             .select("po_id", "variant_id", F.col("expected").cast("bigint").alias("expected"), act.alias("actual")))
 
 
-# A JSON array of strings and numbers, with nothing before or after it.
-UNIT = r'(?:"(?:[^"\\]|\\.)*"|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
-UNIT_LIST = rf"^\s*\[\s*(?:{UNIT}(?:\s*,\s*{UNIT})*)?\s*\]\s*$"
+# A JSON array of strings and numbers, with nothing before or after it.  Possessive repeats keep long lists off the stack.
+UNIT = r'(?:"(?:[^"\\]++|\\.)*+"|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)'
+UNIT_LIST = rf"^\s*+\[\s*+(?:{UNIT}(?:\s*+,\s*+{UNIT})*+)?\s*+\]\s*+$"
 
 
 def refund_units(refunds: DataFrame) -> DataFrame:
     """One row per returned unit listed in a refund's JSON array of variant ids.
 
     Elements may be strings or numbers; each is one unit, so a repeated id is
-    two units.  Blank, malformed or non-array text lists no units.  Numbers
-    are written in plain digits, without an exponent.
+    two units.  Blank, malformed or non-array text lists no units.  Strings stay
+    as they are; numbers are written in plain digits, without an exponent.
     """
     text = F.when(F.col("refund_line_items").rlike(UNIT_LIST), F.col("refund_line_items"))
-    plain = lambda item: F.when(item.rlike(r"^-?[0-9]+(\.[0-9]+)?[eE]|\.0$"), item.try_cast("decimal(38,0)").cast("string"))
-    items = F.transform(F.from_json(text, T.ArrayType(T.StringType())), lambda item: F.coalesce(plain(item), item))
-    return (refunds.select("refund_id", "order_id", F.posexplode(items).alias("pos", "variant_id"))
-            .select("refund_id", (F.col("pos") + 1).cast("int").alias("unit_no"), "order_id", "variant_id"))
+    units = refunds.select("refund_id", "order_id", F.posexplode(F.arrays_zip(
+        F.from_json(text, T.ArrayType(T.StringType())).alias("id"), F.regexp_extract_all(text, F.lit(UNIT), F.lit(0)).alias("written"))).alias("pos", "unit"))
+    number = ~F.col("unit.written").startswith('"') & F.col("unit.written").rlike(r"[eE]|\.0+$")
+    plain = F.when(number, F.col("unit.written").try_cast("decimal(38,0)").cast("string"))
+    return units.select("refund_id", (F.col("pos") + 1).cast("int").alias("unit_no"), "order_id", F.coalesce(plain, F.col("unit.id")).alias("variant_id"))
 
 
 def return_movement_breaks(ds: ShopDataset) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyloom.operators.versions import distinct_by_key, latest_per_key
+from tallyloom.sources.json_files import read_json_rows
 from tallyloom.sources.schemas import ORDERED_TABLES, SHOP_SCHEMAS
 
 
@@ -44,7 +45,7 @@ def _read_one(spark: SparkSession, root: str, name: str) -> DataFrame | None:
                 reader = spark.read.schema(schema) if schema is not None else spark.read
                 return reader.parquet(path)
             if fmt == "json":
-                return read_json_table(spark, path, name, holds_array(spark, path))
+                return read_json_rows(spark, path, schema)
             return read_csv_table(spark, path, name)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
@@ -97,24 +98,6 @@ def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool =
                        for f in schema.fields])
 
 
-def holds_array(spark: SparkSession, path: str) -> bool:
-    """Whether JSON files hold one array each rather than an object per line; neither is an error."""
-    first = spark.read.text(path).select(F.ltrim("value").alias("value")).where("value <> ''").first()
-    if first is not None and first["value"][0] not in "[{":
-        raise ValueError(f"{path} holds neither a JSON array nor JSON objects by line")
-    return first is not None and first["value"].startswith("[")
-
-
-def read_json_table(spark: SparkSession, path: str, name: str, array_file: bool = False) -> DataFrame:
-    """Read JSON rows with the declared schema: JSON Lines, or one JSON array per file.
-
-    JSON Lines files split across tasks; a file holding a single array (as a
-    support-conversation export does) is read whole by one task per file.
-    """
-    return (spark.read.schema(SHOP_SCHEMAS[name]).option("multiLine", array_file)
-            .option("mode", "FAILFAST").json(path))
-
-
 class ShopDataset:
     """Lazy mapping from table name to DataFrame for one dataset folder."""
 

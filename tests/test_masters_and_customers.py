@@ -55,6 +55,16 @@ def test_strict_parsing(spark):
     assert found == [(0, 1, "5"), (0, 2, "6"), (3, 1, "1000"), (8, 1, "7"), (8, 2, "7")]
 
 
+def test_refunds_list_any_number_of_units(spark):
+    texts = ["[" + ", ".join(["12", '"7"', "3e2"] * 33_334) + "]", '["' + "x" * 300_000 + '"]', '["1e3", "5.0", 5.0, 2.5, "a\\"b, 9"]', "[" + "1," * 100_000]
+    refunds = spark.createDataFrame(list(enumerate(texts)), "refund_id long, refund_line_items string").withColumn("order_id", F.lit(1))
+    units = rules.refund_units(refunds)
+    found = {(r["refund_id"], r["variant_id"]): r["count"] for r in units.where("length(variant_id) < 99").groupBy("refund_id", "variant_id").count().collect()}
+    assert found == {(0, "12"): 33_334, (0, "7"): 33_334, (0, "300"): 33_334,
+                     (2, "1e3"): 1, (2, "5.0"): 1, (2, "5"): 1, (2, "2.5"): 1, (2, 'a"b, 9'): 1}
+    assert units.where("refund_id = 1").select(F.length("variant_id")).first()[0] == 300_000
+
+
 def test_months_are_utc_in_any_session_zone(spark):
     expected = sorted(map(tuple, jobs.monthly_revenue(spark, data_dir("sf0.001")).collect()))
     other = spark.newSession()

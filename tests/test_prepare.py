@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyloom import jobs
 from tallyloom.plans import reference_sql
+from tallyloom.plans.features import lineage
+from tallyloom.plans.features.table import FEATURES
 from tallyloom.plans.modeling import prepare
 from tallyloom.operators.quantiles import exact_median
 from tests.oracle import assert_same, data_dir, run_sql
@@ -74,3 +76,35 @@ def test_rows_for_target_drops_leaks(spark):
                                "financial_status string, has_ticket int")
     out = prepare.rows_for_target(df, "damaged_in_transit")
     assert set(out.columns) == {"damaged_in_transit", "has_ticket"}
+
+
+# Columns that reveal a target whatever else is dropped.
+REVEALS = {
+    "has_refund": "financial_status refund_reason refund_amount damaged_in_transit size_issue",
+    "has_ticket": "ticket_category resolved_by resolution_time_minutes satisfaction_rating support_channel msg_count customer_msg_count "
+                  "avg_customer_msg_length n_escalations response_time_first_seconds avg_sentiment min_sentiment pct_negative_msgs",
+    "damaged_in_transit": "refund_reason refund_amount has_refund financial_status size_issue",
+    "size_issue": "refund_reason refund_amount has_refund financial_status damaged_in_transit",
+    "landed_cost_per_unit_gbp": "gross_margin_est", "variant_price": "price gross_margin_est",
+    "city": "postcode_district", "postcode_district": "city",
+    "total_price": "total_spent price_components_sum subtotal total_discounts total_shipping total_tax",
+    "subtotal": "price_components_sum total_price total_spent discount_pct", "google_spend": "total_ad_spend",
+    "avg_sentiment": "min_sentiment pct_negative_msgs",
+}
+
+
+def test_features_that_share_inputs_leak():
+    assert set(lineage.INPUTS) == set(FEATURES)
+    for target, names in REVEALS.items():
+        assert set(names.split()) <= set(lineage.leaking_features(target)), target
+    assert lineage.leaking_features("city") == ["default_country", "postcode_district"]
+    assert lineage.leaking_features("google_spend") == ["total_ad_spend"] and lineage.leaking_features("weight_grams") == []
+    for target in FEATURES:  # leaking is mutual, and something is left to learn from
+        leaks = lineage.leaking_features(target)
+        assert all(target in lineage.leaking_features(other) for other in leaks) and len(leaks) < 20
+
+
+def test_holdout_follows_the_owner_of_the_target():
+    owners = {"city": "customer_id", "total_spent": "customer_id", "product_type": "variant_id", "delivery_delay_days": "variant_id",
+              "variant_return_rate": "variant_id", "gross_margin_est": "variant_id", "total_price": "order_id", "has_refund": "order_id", "resolved_by": "order_id"}
+    assert {target: lineage.holdout_key(target) for target in owners} == owners

@@ -2,10 +2,13 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.sources.dataset import MissingTable, open_dataset, read_csv_table, read_json_table
+from tallyloom.sources.dataset import MissingTable, open_dataset, read_csv_table
 from tallyloom.sources.profile import open_shop_dataset
+from tallyloom.sources.conversations import import_conversations
+from tallyloom.sources.json_files import read_json_rows
 from tests.oracle import data_dir
 
 
@@ -58,7 +61,7 @@ def test_json_array_of_tickets(spark, tmp_path):
                              {"sender": "bot", "body": "Sorry", "timestamp": "2025-01-01T00:01:00Z"}]}]
     path = tmp_path / "support_tickets.json"
     path.write_text(json.dumps(tickets))
-    df = read_json_table(spark, str(path), "support_tickets", array_file=True)
+    df = open_dataset(spark, str(tmp_path)).table("support_tickets")
     r = df.first()
     assert r["ticket_id"] == 1 and len(r["messages"]) == 2 and r["messages"][1]["sender"] == "bot"
 
@@ -73,3 +76,39 @@ def test_open_shop_dataset_report(spark):
     dup = raw.groupBy("order_id").count().where("count > 1").count()
     assert rep["shop_orders"]["repeated_keys"] == dup
     assert rep["order_lines"]["null_keys"] == raw.sparkSession.createDataFrame([], "x int").count()
+
+
+# Made-up ticket texts with everything that could be taken for the end of an object or string.
+BODIES = ['}', '{"a": [1, 2}', 'say \\"hi\\" }, {', "line\nbreak\t}", '\\\\', '\\\\"', "é 🙂 }{", "", None, '"', "]", "[{", "," * 40 + "}" * 30]
+
+
+@pytest.mark.parametrize("indent", [None, 2])
+@pytest.mark.parametrize("split_bytes", ["64", "300", "1m"])
+def test_arrays_and_lines_in_one_folder(spark, tmp_path, indent, split_bytes):
+    tickets = [{"ticket_id": i, "category": BODIES[i % 13], "messages": None if i % 7 == 3 else [
+        {"sender": "customer", "body": body, "timestamp": None} for body in BODIES[i % 5:i % 13]]} for i in range(60)]
+    folder = tmp_path / "support_tickets.json"
+    folder.mkdir()
+    (folder / "a.json").write_text(json.dumps(tickets[:25], indent=indent, ensure_ascii=False))
+    (folder / "b.json").write_text("".join(json.dumps(t) + "\n" for t in tickets[25:40]))
+    (folder / "c d.json").write_text(json.dumps(tickets[40:], indent=indent) + "\n")
+    (folder / "e.json").write_text("[ ]")
+    (folder / "f.json").write_text("\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        rows = open_dataset(spark, str(tmp_path)).table("support_tickets").orderBy("ticket_id").collect()
+        messages = import_conversations(spark, str(folder)).orderBy("ticket_id", "position").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert [(r["ticket_id"], r["category"], None if r["messages"] is None else [m["body"] for m in r["messages"]]) for r in rows] == [
+        (t["ticket_id"], t["category"], None if t["messages"] is None else [m["body"] for m in t["messages"]]) for t in tickets]
+    assert [(m["ticket_id"], m["position"], m["body"]) for m in messages] == [
+        (t["ticket_id"], place, m["body"]) for t in tickets for place, m in enumerate(t["messages"] or [], 1)]
+
+
+@pytest.mark.parametrize("text", ["ticket_id,body\n1,x\n", '[{"ticket_id": 1}, {"ticket_id": 2}', '[{"ticket_id": 1} {"ticket_id": 2}]', '{"ticket_id": 1,\n"x": 2}', "[1, 2]"])
+def test_other_files_are_an_error(spark, tmp_path, text):
+    (tmp_path / "x.json").write_text(text)
+    with pytest.raises(Exception):
+        read_json_rows(spark, str(tmp_path), open_dataset(spark, data_dir("odd")).table("support_tickets").schema).collect()
