@@ -49,7 +49,7 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of each document once all strings of 200 bytes that occur twice are gone."""
-    return remove_repeated_bytes(table(spark, data_dir, "documents")).select(
+    return remove_repeated_bytes(table(spark, data_dir, "documents"), id_col="doc_id").select(
         "row.doc_id", F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long").alias("n_bytes"),
         F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["length"]).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -5,7 +5,7 @@ neighbouring windows that share their smallest 64-byte gram, so equal windows
 always lie in runs of the same gram, wherever they stand.
 
 * Runs that are equal as a whole are counted, not compared: all their windows repeat.
-* Different runs of one gram meet in one task, each text once, where a suffix
+* Different runs of one gram, and those in which it recurs, meet in one task, each text once, where a suffix
   array finds the windows that they share.
 * The runs of a gram with very many of them, such as one in a passage that
   countless documents quote, are dealt to parts.  Each part goes through a suffix
@@ -37,7 +37,7 @@ SPANS = "array<struct<first:long,length:long>>"
 BYTE_CODES = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
 
 
-def remove_repeated_bytes(documents: DataFrame, length: int = 200, text_col: str = "text") -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, length: int = 200, text_col: str = "text", id_col: str | None = None) -> DataFrame:
     """Find and remove the bytes of strings of ``length`` bytes that start anywhere else too.
 
     Returns every row of ``documents`` as ``row``, with ``kept`` (the UTF-8 bytes
@@ -46,6 +46,9 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, text_col: str
     within a text count, and strings do not cross rows.  A null text counts as
     empty.  Repeated rows are copies of each other.  ``length`` is at least 64.
     An empty table gives no rows.
+
+    Rows are told apart by ``id_col`` if it holds a different whole number in each.  Otherwise
+    they are numbered, and the numbered table is written to the shared folder.
     """
     if length < GRAM:
         raise ValueError(f"length must be at least {GRAM}")
@@ -56,15 +59,18 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, text_col: str
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    # Row numbers must not change when a task runs again, so they are written with the rows.
-    rows = written(documents.select(F.monotonically_increasing_id().alias("at"), F.struct("*").alias("row")), "rows")
+    if id_col and _tells_rows_apart(documents, id_col):
+        rows = documents.select(F.col(id_col).cast("long").alias("at"), F.struct("*").alias("row"))
+    else:  # numbers must not change when a task runs again, so they are written with the rows
+        rows = written(documents.select(F.monotonically_increasing_id().alias("at"), F.struct("*").alias("row")), "rows")
     texts = rows.select("at", F.coalesce(F.col("row")[text_col], F.lit("")).cast("binary").alias("text"))
     runs = written(texts.where(F.length("text") >= length).mapInArrow(
-        lambda batches: _cut(batches, length), "at long, first int, windows int, gram long, digest long"), "runs")
+        lambda batches: _cut(batches, length), "at long, first int, windows int, gram long, digest long, recurs boolean"), "runs")
 
     # first() takes all its values from one row, so they name the place of one copy.
-    distinct = runs.groupBy("gram", "digest").agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("at", "first", "windows")])
-    kinds = distinct.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    distinct = runs.groupBy("gram", "digest").agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("at", "first", "windows", "recurs")])
+    # A run in which its gram recurs may repeat windows on its own.
+    kinds = distinct.groupBy("gram").agg((F.count("*") + F.max(F.col("recurs").cast("int"))).alias("kinds")).where("kinds > 1")
     distinct = written(join_hot(distinct, kinds, ["gram"], "left").where("copies > 1 or kinds > 1"), "distinct")
     parts = F.ceil(F.col("kinds") / RUNS_A_GRAM)
     wanted = distinct.where("kinds > 1").groupBy("at").agg(F.collect_list(F.struct(
@@ -94,6 +100,13 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, text_col: str
     return joined.select("row", F.when(F.size("removed") == 0, raw).otherwise(_without(raw, F.col("removed"))).alias("kept"), "removed")
 
 
+def _tells_rows_apart(documents: DataFrame, id_col: str) -> bool:
+    if documents.schema[id_col].dataType.simpleString() not in ("tinyint", "smallint", "int", "bigint"):
+        return False
+    repeated = documents.groupBy(id_col).agg(F.count("*").alias("n")).where(F.col(id_col).isNull() | (F.col("n") > 1))
+    return repeated.isEmpty()
+
+
 def _without(text, removed):
     """The bytes between the removed runs."""
     end = lambda span: span["first"] + span["length"]
@@ -139,16 +152,18 @@ def _cut(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
             inside = slice(*np.searchsorted(begins, [block, last]))
             closing = ends - length + 1
             past = slice(*np.searchsorted(closing, [block, last]))
-            cuts = np.unique(np.concatenate(([block], np.flatnonzero(np.diff(least)) + block + 1, begins[inside], closing[past])))
+            cuts = np.unique(np.concatenate(([block], np.flatnonzero(np.diff(least >> PLACE_BITS)) + block + 1, begins[inside], closing[past])))
             document = np.searchsorted(ends, cuts, side="right")
             windows = np.diff(np.append(cuts, last))
             whole = cuts + length <= ends[document]
             cuts, windows, document = cuts[whole], windows[whole], document[whole]
             digests = [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(cuts.tolist(), (cuts + windows + length - 1).tolist())]
+            recurs = least[cuts - block] != least[cuts - block + windows - 1]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(at[document]), pa.array((cuts - begins[document]).astype(np.int32)), pa.array(windows.astype(np.int32)),
-                 pa.array((least[cuts - block] >> PLACE_BITS).astype(np.int64)), pa.array(np.array(digests, np.uint64).view(np.int64))],
-                names=["at", "first", "windows", "gram", "digest"])
+                 pa.array((least[cuts - block] >> PLACE_BITS).astype(np.int64)), pa.array(np.array(digests, np.uint64).view(np.int64)),
+                 pa.array(recurs)],
+                names=["at", "first", "windows", "gram", "digest", "recurs"])
 
 
 def _compare(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

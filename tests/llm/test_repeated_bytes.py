@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyloom.llm import repeated_bytes
@@ -62,6 +63,20 @@ def test_removed_bytes_match_brute_force(spark, monkeypatch, runs_a_gram):
     assert all(r.row["at"] == "kept" for r in rows)
 
 
+def test_ids_that_tell_rows_apart_replace_row_numbers(spark):
+    texts = ["x" * 300 + str(i % 4) * 300 + "y" * i for i in range(12)]
+    for ids in (range(12), [0, *range(11)], [None, *range(11)]):
+        documents = spark.createDataFrame(list(zip(ids, texts)), "doc_id int, text string")
+        got = Counter((r.row.text.encode(), bytes(r.kept), tuple((s["first"], s["length"]) for s in r.removed)) for r in remove_repeated_bytes(documents, id_col="doc_id").collect())
+        assert got == brute_force([t.encode() for t in texts], 200)
+
+
+def test_periodic_text_makes_few_runs():
+    text = b"-" * 20_000 + b"ab" * 5_000 + b"\n"
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([text])], names=["at", "text"])
+    assert sum(runs.num_rows for runs in repeated_bytes._cut([batch], 200)) < 200
+
+
 def test_empty_table_and_short_windows(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_bytes(documents).count() == 0
