@@ -27,12 +27,19 @@ SKETCH_BITS = 22
 PIECE = 500_000
 
 
-def characters(text: str) -> np.ndarray:
-    """Code points in lower case, any white space as a space; places stay the same."""
+WHITE = np.array([chr(code).isspace() for code in range(0x3001)])
+
+
+def characters(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Code points in lower case with a space for each run of white space, and their places in ``text``."""
     folded = text.replace("İ", "i").lower()  # the one letter whose lower case is longer
-    codes = np.frombuffer(folded.encode("utf-32-le", "surrogatepass"), np.uint32).copy()
-    codes[(codes >= 9) & (codes <= 13)] = 32
-    return codes
+    codes = np.frombuffer(folded.encode("utf-32-le", "surrogatepass"), np.uint32)
+    white = WHITE[np.minimum(codes, 0x3001 - 1)] & (codes < 0x3001)
+    kept = ~white
+    kept[0:1] = True
+    kept[1:] |= ~white[:-1]
+    places = np.flatnonzero(kept)
+    return np.where(white, np.uint32(32), codes)[places], places
 
 
 def gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
@@ -81,7 +88,7 @@ class Probes:
         """Probes for passages of ``size`` characters and for whole items that are shorter."""
         rows, codes, hashes, places, begin = [], [], [], [], 0
         for number, (_, text) in enumerate(items):
-            whole = characters(" ".join((text or "").split()))
+            whole, _ = characters((text or "").strip())
             if len(whole) < q:
                 continue
             length = min(size, len(whole))
@@ -189,8 +196,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_col:
 
     Any ``probe_size`` characters in a row of an item (all of a shorter item) are
     found, wherever they start, if the text differs by at most ``edit_rate`` of
-    them inserted, left out or changed; case and kinds of white space do not
-    count.  Shorter passages may be missed.  To this end probes up to ``q - 1``
+    them inserted, left out or changed; case and the kind and amount of white space
+    do not count.  Shorter passages may be missed.  To this end probes up to ``q - 1``
     characters shorter are searched with as many edits.  Returns a row per
     document and item: id_col, item_id, probes (how many match), edits (of the
     best one), and first_char and last_char of the part they cover.
@@ -254,21 +261,37 @@ class TextSearch:
         """Row, item, matching probes, fewest edits, and first and last place of each item found."""
         if not len(self.probes.item):
             return
-        gap = np.zeros(int(self.probes.edits.max()) + 1, np.uint32)  # too wide for a match to cross
+        group, size = [], 0
+        for row, text in enumerate(texts):
+            for codes, places in self._pieces(text):
+                group.append((row, codes, places))
+                size += len(codes)
+                if size >= PIECE:
+                    yield from self._search(group)
+                    group, size = [], 0
+        if group:
+            yield from self._search(group)
+
+    def _pieces(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Characters and places of the text, in pieces that overlap by more than a match."""
         overlap = int((self.probes.length + 2 * self.probes.edits).max())
-        pieces = [(row, start, text[start:start + PIECE + overlap]) for row, text in enumerate(texts)
-                  for start in range(0, max(1, len(text) - overlap), PIECE)]
-        # Short texts are searched in a row, the pieces of a long one each alone.
-        for group in [pieces] if len(pieces) == len(texts) else [[piece] for piece in pieces]:
-            codes = [part for _, _, text in group for part in (characters(text), gap)]
-            begins = np.cumsum([0] + [len(part) for part in codes])[:-1:2]
-            probe, edits, end = find_leaks(np.concatenate(codes), self.probes, self.sketch)
-            if len(probe):
-                # A match's last character lies in its text; a probe's length before it may be the text before.
-                part = np.searchsorted(begins, end - 1, side="right") - 1
-                place = np.maximum(end - self.probes.length[probe], begins[part])
-                moved = np.array([start for _, start, _ in group])[part] - begins[part]
-                yield self._by_item(np.array([row for row, _, _ in group])[part], probe, edits, place + moved, end + moved)
+        codes, places = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        for start in range(0, len(text), PIECE):
+            more, at = characters(text[start:start + PIECE])
+            joins = int(len(codes) > 0 and codes[-1] == 32 == more[0])  # white space that the cut parts
+            codes, places = np.concatenate((codes[-overlap:], more[joins:])), np.concatenate((places[-overlap:], at[joins:] + start))
+            yield codes, places
+
+    def _search(self, group: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
+        gap = np.zeros(int(self.probes.edits.max()) + 1, np.uint32)  # too wide for a match to cross
+        begins = np.cumsum([0] + [len(codes) + len(gap) for _, codes, _ in group])
+        probe, edits, end = find_leaks(np.concatenate([part for _, codes, _ in group for part in (codes, gap)]), self.probes, self.sketch)
+        if len(probe):
+            # A match's last character lies in its text; a probe's length before it may be the text before.
+            part = np.searchsorted(begins, end - 1, side="right") - 1
+            place = np.maximum(end - self.probes.length[probe], begins[part])
+            places = np.concatenate([part for _, _, places in group for part in (places, gap)])
+            yield self._by_item(np.array([row for row, _, _ in group])[part], probe, edits, places[place], places[end - 1] + 1)
 
     def _by_item(self, owner: np.ndarray, probe: np.ndarray, edits: np.ndarray, place: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
         keys, of = np.unique(np.stack((owner, self.probes.item[probe])), axis=1, return_inverse=True)

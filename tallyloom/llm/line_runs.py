@@ -35,7 +35,7 @@ def remove_repeated_runs(documents: DataFrame, id_col: str = "doc_id", text_col:
 
     The copy that stays is the first by id, then by a hash of the text, then by
     place; it may stand in the same document.  Lines are compared without white
-    space at their ends; blank lines go where the lines on both sides go.  Null texts
+    space at their ends, with tabs as spaces; words are what spaces part.  Blank lines go where the lines on both sides go.  Null texts
     stay null.  Rows that repeat an id and a text are treated alike, as one
     document.  Null ids come first.  An empty table gives no rows.
     """
@@ -64,7 +64,7 @@ def _later_copies(lines: DataFrame, folder: str, min_words: int) -> DataFrame:
     """First and last place of runs that hold ``min_words`` words and occur earlier too."""
     spark = lines.sparkSession
     line = F.trim(F.regexp_replace("line", "[\\t\\r]", " "))
-    words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    words = F.regexp_count("line", F.lit("[^ ]+"))
     full = lines.select(*DOC, "pos", line.alias("line")).where("line <> ''").select(*DOC, "pos", F.xxhash64("line").alias("rank"), words.alias("words"))
     repeated = full.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
     join_hot(full, repeated.withColumn("again", F.lit(True)), ["rank"], "left").write.parquet(f"{folder}/lines")

@@ -75,7 +75,7 @@ def without_later_runs(rows, least):
         for a in range(len(full)):
             for b in range(a, len(full)):
                 run = tuple(x for _, x in full[a:b + 1])
-                if sum(len(x.split(" ")) for x in run) >= least:
+                if sum(len(x.split()) for x in run) >= least:
                     if run in seen:
                         gone |= {p for p, _ in full[a:b + 1]}
                     seen.add(run)
@@ -91,7 +91,7 @@ def without_later_runs(rows, least):
 @pytest.mark.parametrize("least", [1, 4, 9])
 def test_line_runs_match_brute_force(spark, least):
     draw = random.Random(least)
-    lines = ["a b c", "d e", "f g h i", "x", "", "y z w", " a b c "]
+    lines = ["a b c", "d e", "f g h i", "x", "", "y z w", " a b c ", "k" + " " * 30 + "l", "m  n\tp"]
     rows = [(i, "\n".join(draw.choice(lines) for _ in range(draw.randrange(1, 13)))) for i in range(50)]
     found = {r.doc_id: r.text for r in remove_repeated_runs(frame(spark, rows), min_words=least).collect()}
     assert found == without_later_runs(rows, least)
@@ -130,6 +130,50 @@ def test_benchmark_passages_with_edits(spark):
     assert find_benchmark_passages(documents, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_whatever_their_white_space(spark):
+    draw = random.Random(10)
+    code = ["def total(rows, limit):", "    count = 0", "    for row in rows:", "        if row.value > limit:", "            count += row.value * 2", "    return count"]
+    forms = ["\n".join(code), " ".join(" ".join(code).split()), "\n\t".join(code), "\u00a0 ".join(" ".join(code).split()), "\r\n".join(code) + "\r\n", "   ".join(" ".join(code).split())]
+    for number, item in enumerate(forms):
+        benchmark = spark.createDataFrame([(number, item)], "item_id int, text string")
+        rows = [(i, f"{prose(draw, 40)}\n{form}\n{prose(draw, 40)}") for i, form in enumerate(forms)] + [(90, prose(draw, 100)), (91, " " * 1_200_000 + forms[0])]
+        found = find_benchmark_passages(frame(spark, rows), benchmark).collect()
+        assert {r.doc_id for r in found} == {*range(len(forms)), 91} and all(r.edits == 0 for r in found)
+        for row in found:
+            part = dict(rows)[row.doc_id][row.first_char:row.last_char]
+            assert part.split() == " ".join(code).split()
+
+
+def least_edits(item, text):
+    """Fewest edits between ``item`` and any part of ``text``, by the full table."""
+    above = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        row = [i]
+        for j, b in enumerate(text, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (a != b)))
+        above = row
+    return min(above)
+
+
+def test_short_items_are_found_exactly_within_their_edits(spark):
+    draw = random.Random(11)
+    items = [(i, prose(draw, 30)[:draw.randrange(40, 100)].strip()) for i in range(12)]
+    rows = []
+    for i in range(90):
+        letters = list(items[i % 12][1])
+        for place in draw.sample(range(len(letters)), draw.randrange(11)):
+            letters[place] = draw.choice(["", "#", letters[place] + "#"])
+        rows.append((i, prose(draw, 6) + " ~ " + "".join(letters) + " ~ " + prose(draw, 6)))
+    expected = {}
+    for doc, text in rows:
+        for number, item in items:
+            edits = least_edits(item, " ".join(text.split()))
+            if edits <= min(int(0.08 * len(item)), len(item) // 8 - 1):
+                expected[doc, number] = edits
+    found = find_benchmark_passages(frame(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.edits for r in found} == expected and 20 < len(expected) < 90
+
+
 def test_cut_passages_at_the_start_of_a_document(spark):
     draw = random.Random(8)
     items = [(i, prose(draw, 40)[:100 if i % 2 else 170]) for i in range(9)]
