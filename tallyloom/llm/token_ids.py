@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tallyloom.llm.batches import ranges
@@ -63,10 +64,8 @@ class WordEncoder:
         return [token.id for token in self.tokenizer.model.tokenize(written)]
 
     @staticmethod
-    def _is_plain(word) -> bool:
+    def _is_plain(word: str) -> bool:
         """Western letters alone, or with a comma or full stop behind them."""
-        if not isinstance(word, str):
-            return False
         letters = word[:-1] if word[-1:] in (",", ".") else word
         return letters.isalpha() and max(letters) <= "ÿ"
 
@@ -76,42 +75,60 @@ class WordEncoder:
         self.lengths = np.zeros(0, np.int64)
         self.starts = np.zeros(0, np.int64)
 
-    def _learn(self, words: list, ids: list[list[int]]) -> None:
+    def _learn(self, pieces: list[bytes]) -> None:
+        """Encode pieces; a space before a word counts where the tokenizer reads it with the word."""
+        texts = [piece.decode() for piece in pieces]
+        bare = [text.removeprefix(" ") for text in texts]
+        plain = [self.direct and self._is_plain(word) and (not self.keeps_space or text[0] == " ") for word, text in zip(bare, texts)]
+        rest = iter(self._encode([text if self.keeps_space else word for word, text, easy in zip(bare, texts, plain) if not easy]))
+        ids = [self._encode_letters(word) if easy else next(rest) for word, easy in zip(bare, plain)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
         self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
         self.lengths = np.concatenate((self.lengths, lengths))
         self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))))
 
+    @staticmethod
+    def _is_odd(piece: bytes) -> bool:
+        """Whether white space at the ends of a piece may join with that of its neighbours."""
+        if 32 < piece[-1] < 128 and (piece[0] != 32 or 32 < piece[1] < 128):
+            return False
+        text = piece.decode()
+        return text[-1].isspace() or text[0] == " " and text[1].isspace()
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and how many each text has."""
-        parts = [text.split(" ") for text in texts]
+        column = pa.array(texts, pa.large_string())
+        _, offsets, data = column.buffers()
+        edges = np.frombuffer(offsets, np.int64)[:len(texts) + 1]
+        cut = np.frombuffer(data or b"", np.uint8)[:edges[-1]] == 32
+        cut[edges[:-1][np.diff(edges) > 0]] = True
+        starts, pieces, number = _distinct_pieces(cut, data)
         if self.keeps_space:
-            for words in parts:
-                words[0] = (words[0],)  # no space before it: a key of its own
-        missing = set(chain.from_iterable(parts)).difference(self.known)
-        if self.keeps_space:
-            # Next to more white space, which piece a space belongs to depends on the neighbours.
-            odd = {w for w in missing if isinstance(w, str) and (not w or w[0].isspace() or w[-1].isspace())
-                   or isinstance(w, tuple) and w[0][-1:].isspace()} | ({("",)} & missing)
-            if odd:
-                for i, words in enumerate(parts):
-                    if len(words) > 1 and not odd.isdisjoint(words):
-                        parts[i] = [(texts[i],)]
-                missing = set(chain.from_iterable(parts)).difference(self.known)
+            odd = np.fromiter(map(self._is_odd, pieces), bool, len(pieces))
+            if odd.any():
+                for text in np.unique(np.searchsorted(edges, starts[odd[number]], side="right") - 1):
+                    cut[edges[text] + 1:edges[text + 1]] = False  # goes to the tokenizer whole
+                starts, pieces, number = _distinct_pieces(cut, data)
+        at = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        missing = np.flatnonzero(at < 0).tolist()
         if len(self.known) + len(missing) > self.max_words and self.known:
             self._clear()
-            missing = set(chain.from_iterable(parts))
-        letters = [w for w in missing if self.direct and self._is_plain(w)]
-        self._learn(letters, [self._encode_letters(w) for w in letters])
-        others = list(missing.difference(letters))
-        self._learn(others, self._encode([w[0] if isinstance(w, tuple) else self._spaced(w) for w in others]))
-        count = np.fromiter(map(len, parts), np.int64, len(parts))
-        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(parts)), np.int64, int(count.sum()))
+            missing = range(len(pieces))
+        at[missing] = len(self.known) + np.arange(len(missing))
+        self._learn([pieces[i] for i in missing])
+        at = at[number]
         lengths = self.lengths[at]
-        ids = self.ids[ranges(self.starts[at], lengths)]
-        sums = np.add.reduceat(lengths, np.cumsum(count) - count) if len(texts) else np.zeros(0, np.int64)
-        return ids, sums
+        total = np.concatenate(([0], np.cumsum(lengths)))
+        return self.ids[ranges(self.starts[at], lengths)], np.diff(total[np.searchsorted(starts, edges)])
+
+
+def _distinct_pieces(cut: np.ndarray, data: pa.Buffer) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """Where the pieces of ``data`` start, the distinct ones, and which of these each is."""
+    starts = np.flatnonzero(cut)
+    ends = pa.py_buffer(np.append(starts, len(cut)))
+    coded = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, ends, data]).dictionary_encode()
+    return starts, coded.dictionary.to_pylist(), coded.indices.to_numpy()
 
 
 @lru_cache(maxsize=2)

@@ -20,7 +20,7 @@ from tallyloom.llm.warc import archive_pages, archived_pages, register
 from tallyloom.session import run_folder
 
 TEXTS = ["", " ", "  a", "a  b", "a \n b", "\n", "a\n", "don't  stop", "a\tb c", "x y z", "<|endoftext|> hi", "\x00 a", "é é b",
-         "ΟΔΟΣ ΣΑΣ", "a\x1c b", "日本語 テキスト 12", "🙂 🙂\n\n🙂 x", "the cat sat on the mat " * 900, "The cat, the dog."]
+         "ΟΔΟΣ ΣΑΣ", "a\x1c b", "日本語 テキスト 12", "🙂 🙂\n\n🙂 x", "the cat sat on the mat " * 900, "The cat, the dog.", " x", " The cat", "a,", ", a", "x \u00a0y", "x\u3000 y", " "]
 
 
 def tokenizer(name):
@@ -54,7 +54,7 @@ def test_range_coder_learns_to_the_end_of_a_block():
 
 
 def documents(spark):
-    rows = [(i * 7 % 19, t) for i, t in enumerate(TEXTS)] + [(40, None), (None, "no id"), (41, "again"), (41, "again")]
+    rows = [(i * 7 % 29, t) for i, t in enumerate(TEXTS)] + [(40, None), (None, "no id"), (41, "again"), (41, "again")]
     return spark.createDataFrame([(*r, 5) for r in rows], "doc_id long, text string, start int"), rows
 
 
