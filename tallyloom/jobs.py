@@ -8,20 +8,21 @@ and merge state) write under a new folder in the session's shared folder
 
 from __future__ import annotations
 
+import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators import ranking
 from tallyloom.plans.features import lineage, parts, sentiment, table
-from tallyloom.plans.finance import customers, reports
+from tallyloom.plans.finance import bank_categories, customers, demand, purchasing, reports, segments
 from tallyloom.plans.modeling import estimator, prepare, supervised
 from tallyloom.plans.reconcile import masters, rules
 from tallyloom.plans.reconcile.summary import reconcile
 from tallyloom.session import run_folder, shared_dir
 from tallyloom.sources import profile
 from tallyloom.sources.dataset import MissingTable, open_dataset
-from tallyloom.streaming import orders, stock
+from tallyloom.streaming import orders, sales, stock
 
 
 def _ds(spark: SparkSession, data_dir: str):
@@ -483,6 +484,30 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.products_bought_together(_ds(spark, data_dir))
 
 
+def purchase_order_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchasing.purchase_order_payback(_ds(spark, data_dir))
+
+
+def categorise_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the bank ledger with its category column filled; returns each transaction's category."""
+    path = run_folder(spark, "bank_categories") + "/ledger"
+    bank_categories.categorise_bank(_ds(spark, data_dir).table("bank_transactions")).write.parquet(path)
+    return spark.read.parquet(path).select("transaction_id", "category", "holdout")
+
+
+def forecast_variant_demand(spark: SparkSession, data_dir: str, checked_from: datetime.date = datetime.date(2026, 5, 4),
+                            next_from: datetime.date = datetime.date(2026, 6, 1)) -> DataFrame:
+    """Check four weeks of forecasts against sales, then write the forecast for the weeks to come."""
+    ds = _ds(spark, data_dir)
+    ahead = demand.forecast_units(demand.daily_units(ds), ds.table("product_variants"), next_from)
+    ahead.write.parquet(run_folder(spark, "demand_forecast") + "/weeks")
+    return demand.compare_forecast(ds, checked_from)
+
+
+def segment_customers(spark: SparkSession, data_dir: str, as_of: datetime.date = datetime.date(2026, 6, 1)) -> DataFrame:
+    return segments.segment_customers(_ds(spark, data_dir), as_of)
+
+
 def split_lines_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines labelled by whether their order was refunded, with whole orders held out."""
     ds = _ds(spark, data_dir)
@@ -494,15 +519,15 @@ def split_lines_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Incremental jobs -------------------------------------------------------------------
 
-def _stock_source(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Folder and file pattern of the stock movements to stream; the table may be a file or a folder in any store."""
+def _stream_source(spark: SparkSession, data_dir: str, table_name: str) -> tuple[str, str]:
+    """Folder and file pattern of a table to stream; the table may be a file or a folder in any store."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    for name in ("stock_movements.parquet", "stock_movements"):
+    for name in (f"{table_name}.parquet", table_name):
         path = hadoop.Path(f"{data_dir.rstrip('/')}/{name}")
         store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if store.exists(path):
             return (str(path), "*.parquet") if store.getFileStatus(path).isDirectory() else (data_dir, name)
-    raise MissingTable("stock_movements")
+    raise MissingTable(table_name)
 
 
 def stock_movement_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -513,10 +538,17 @@ def stock_movement_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_variant_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock per variant and location maintained from the movements read as a stream."""
     run = run_folder(spark, "stream_variant_stock")
-    source, pattern = _stock_source(spark, data_dir)
+    source, pattern = _stream_source(spark, data_dir, "stock_movements")
     return stock.run_stock_stream(spark, source, f"{run}/table", f"{run}/checkpoint", file_glob=pattern)
 
 
+def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales by payment status maintained from the order versions read as a stream."""
+    run = run_folder(spark, "stream_daily_sales")
+    source, pattern = _stream_source(spark, data_dir, "shop_orders")
+    return sales.run_daily_sales(spark, source, f"{run}/table", f"{run}/checkpoint", file_glob=pattern)
+
+
 def upsert_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current orders merged from the re-sent order versions into a stored table.
 

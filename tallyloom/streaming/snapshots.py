@@ -20,18 +20,20 @@ from pyspark.sql import functions as F
 POINTER_SCHEMA = "version long, token string"
 
 
-def latest_pointer(spark: SparkSession, table_dir: str):
-    """(version, token) of the newest published snapshot, or None."""
+def latest_pointer(spark: SparkSession, table_dir: str, below: int | None = None):
+    """(version, token) of the newest published snapshot, or of the newest with a version below ``below``; None without one."""
     try:
         log = spark.read.schema(POINTER_SCHEMA).json(f"{table_dir}/pointer")
     except AnalysisException:
         return None
+    if below is not None:
+        log = log.where(F.col("version") < below)
     row = log.orderBy(F.col("version").desc(), F.col("token")).limit(1).collect()
     return (row[0]["version"], row[0]["token"]) if row else None
 
 
-def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
-    ptr = latest_pointer(spark, table_dir)
+def read_latest(spark: SparkSession, table_dir: str, schema=None, below: int | None = None) -> DataFrame | None:
+    ptr = latest_pointer(spark, table_dir, below)
     if ptr is None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
