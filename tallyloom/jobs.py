@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import ranking
 from tallyloom.plans.features import lineage, parts, sentiment, table
-from tallyloom.plans.finance import bank_categories, customers, demand, purchasing, reports, segments
+from tallyloom.plans.finance import bank_categories, customers, demand, purchasing, replenishment, reports, segments
 from tallyloom.plans.modeling import estimator, prepare, supervised
 from tallyloom.plans.reconcile import masters, rules
 from tallyloom.plans.reconcile.summary import reconcile
@@ -508,6 +508,14 @@ def segment_customers(spark: SparkSession, data_dir: str, as_of: datetime.date =
     return segments.segment_customers(_ds(spark, data_dir), as_of)
 
 
+def reorder_plan(spark: SparkSession, data_dir: str, last_day: datetime.date = datetime.date(2026, 5, 31)) -> DataFrame:
+    return replenishment.reorder_plan(_ds(spark, data_dir), last_day)
+
+
+def stockout_losses(spark: SparkSession, data_dir: str, last_day: datetime.date = datetime.date(2026, 5, 31)) -> DataFrame:
+    return replenishment.stockout_losses(_ds(spark, data_dir), last_day)
+
+
 def split_lines_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines labelled by whether their order was refunded, with whole orders held out."""
     ds = _ds(spark, data_dir)

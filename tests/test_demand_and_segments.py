@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom import jobs
+from tallyloom.plans import reference_sql
 from tallyloom.plans.finance import demand
 from tallyloom.sources.dataset import ShopDataset, open_dataset
-from tests.oracle import data_dir
+from tests.oracle import assert_same, data_dir, run_sql
 
 START = datetime.date(2026, 5, 4)
 
@@ -55,3 +56,9 @@ def test_no_customers_no_segments(spark):
     ds = open_dataset(spark, data_dir("sf0.001"))
     empty = ShopDataset.from_frames(spark, {"shop_orders": ds.table("shop_orders").limit(0)})
     assert jobs.segments.segment_customers(empty, START).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["reorder_plan", "stockout_losses"])
+def test_stock_queries_match_reference(spark, name, scale):
+    assert_same(getattr(jobs, name)(spark, data_dir(scale)), run_sql(reference_sql(name), data_dir(scale)), rel=1e-9, abs_tol=1e-9)
