@@ -8,7 +8,7 @@ from tallyloom.plans import reference_sql
 from tallyloom.plans.features import lineage
 from tallyloom.plans.features.table import FEATURES
 from tallyloom.plans.modeling import prepare
-from tallyloom.operators.quantiles import exact_median
+from tallyloom.operators.quantiles import exact_medians, median_and_count
 from tests.oracle import assert_same, data_dir, run_sql
 
 NAMES = ["infer_target_tasks", "encode_categories", "standardize_customer_numbers", "profile_columns",
@@ -61,13 +61,13 @@ def test_task_inference_boundaries(spark):
                    "many": "regression"}
 
 
-def test_exact_median_narrowing_path(spark):
-    import random
-    rnd = random.Random(2)
-    vals = [rnd.random() * 1e3 for _ in range(3000)]
-    df = spark.createDataFrame([(v,) for v in vals], "v double")
-    s = sorted(vals)
-    assert exact_median(df, "v", direct_limit=50) == (s[1499] + s[1500]) / 2
+def test_exact_median_of_more_rows_than_a_sketch_holds(spark):
+    df = spark.range(60_000).select((F.xxhash64("id") / 1e9).alias("v"), (F.col("id") % 7).alias("few"), F.when(F.col("id") < 3, F.col("id")).alias("rare"),
+                                    F.lit(None).cast("int").alias("none"), (1 + F.pmod(F.xxhash64("id"), F.lit(100)) * (F.col("id") % 2)).alias("w"))
+    rows = df.toPandas()
+    assert exact_medians(df, ["v", "few", "rare", "none"]) == {"v": rows.v.median(), "few": rows.few.median(), "rare": 1.0, "none": None}
+    repeated = rows.v.repeat(rows.w)
+    assert median_and_count(df, "v", "w") == (repeated.median(), len(repeated))
 
 
 def test_rows_for_target_drops_leaks(spark):
