@@ -10,19 +10,21 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators import ranking
-from tallyloom.plans.features import lineage, parts, sentiment, table
-from tallyloom.plans.finance import bank_categories, customers, demand, purchasing, replenishment, reports, segments
-from tallyloom.plans.modeling import estimator, prepare, supervised
+from tallyloom.plans.features import history, lineage, parts, sentiment, table
+from tallyloom.plans.finance import acquisition, bank_categories, cash, customers, demand, purchasing, recommendations, replenishment, reports, segments
+from tallyloom.plans.modeling import estimator, prepare, refund_risk, supervised
 from tallyloom.plans.reconcile import masters, rules
 from tallyloom.plans.reconcile.summary import reconcile
+from tallyloom.plans.support import bot_ready, mood
 from tallyloom.session import run_folder, shared_dir
 from tallyloom.sources import profile
 from tallyloom.sources.dataset import MissingTable, open_dataset
-from tallyloom.streaming import orders, sales, stock
+from tallyloom.streaming import orders, refund_scores, sales, stock
 
 
 def _ds(spark: SparkSession, data_dir: str):
@@ -516,6 +518,38 @@ def stockout_losses(spark: SparkSession, data_dir: str, last_day: datetime.date
     return replenishment.stockout_losses(_ds(spark, data_dir), last_day)
 
 
+def line_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write what was known of each line's customer and variant when it was ordered, and return that table."""
+    path = run_folder(spark, "line_history") + "/features"
+    history.line_history_features(_ds(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def acquisition_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    return acquisition.acquisition_payback(_ds(spark, data_dir))
+
+
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommendations.recommend_products(_ds(spark, data_dir))
+
+
+def forecast_cash(spark: SparkSession, data_dir: str, first: datetime.date = datetime.date(2025, 6, 1),
+                  next_month: datetime.date = datetime.date(2026, 6, 1)) -> DataFrame:
+    """Check forecasts of past months against the bank, then write the forecast of ``next_month``."""
+    ds = _ds(spark, data_dir)
+    ahead = cash.forecast_cash(ds, next_month, next_month).drop("actual_net")
+    ahead.write.parquet(run_folder(spark, "cash_forecast") + "/month")
+    return cash.forecast_cash(ds, first, next_month - datetime.timedelta(days=1))
+
+
+def bot_ready_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bot_ready.bot_ready_tickets(_ds(spark, data_dir))
+
+
+def learn_ticket_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mood.learn_ticket_sentiment(_ds(spark, data_dir).table("support_tickets"))
+
+
 def split_lines_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines labelled by whether their order was refunded, with whole orders held out."""
     ds = _ds(spark, data_dir)
@@ -565,3 +599,25 @@ def upsert_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     table_dir = run_folder(spark, "current_orders")
     raw = _ds(spark, data_dir).table("shop_orders")
     return orders.merge_order_versions(spark, raw, table_dir)
+
+
+def score_order_stream(spark: SparkSession, data_dir: str, since: datetime.date = datetime.date(2026, 1, 1)) -> DataFrame:
+    """Refund risk of the orders from ``since`` on, read as a stream, beside whether they were refunded.
+
+    The model learns from what happened before ``since`` and is saved and loaded again.  It also scores
+    the same orders at once; if any probability differs, the job fails.
+    """
+    ds = _ds(spark, data_dir)
+    run = run_folder(spark, "score_order_stream")
+    refund_risk.train_refund_risk(ds, since).save(f"{run}/model")
+    model = PipelineModel.load(f"{run}/model")
+    source, pattern = _stream_source(spark, data_dir, "shop_orders")
+    scored = refund_scores.run_refund_scores(ds, model, source, f"{run}/scores", f"{run}/checkpoint", since, file_glob=pattern)
+
+    new_orders = ds.orders(*refund_risk.ORDER_COLUMNS).where(F.col("created_at") >= F.lit(since))
+    at_once = refund_risk.refund_probability(ds, model, new_orders).select("order_id", F.col("probability").alias("at_once"))
+    differing = scored.join(at_once, "order_id", "full").where(~F.col("probability").eqNullSafe(F.col("at_once"))).count()
+    if differing:
+        raise RuntimeError(f"{differing} orders are scored otherwise in the stream than at once")
+    refunded = ds.table("refunds").select("order_id").distinct().withColumn("label", F.lit(1))
+    return scored.join(refunded, "order_id", "left").select("order_id", F.coalesce("label", F.lit(0)).alias("label"), "probability")

@@ -117,3 +117,28 @@ def max_before_in_order(df: DataFrame, partition_cols: Sequence[str], order_col:
 
     joined = inside.join(edges, [*parts, "_blk"], "left")
     return joined.select(*df.columns, F.greatest("_in", "_edge").alias(out))
+
+
+def totals_before_in_order(df: DataFrame, partition_cols: Sequence[str], order_col: str, sum_cols: Sequence[str],
+                           max_cols: Sequence[str] = (), block_size: int = 1_000_000, prefix: str = "before_") -> DataFrame:
+    """Add ``before_<col>``: sums and maxima over the rows strictly earlier in ``order_col``.
+
+    Rows with an equal integer ``order_col`` do not see each other.  Without
+    earlier rows, and where those are all null, a sum is 0 and a maximum null.
+    The order is cut into blocks as in ``max_before_in_order``, so a partition
+    that holds most rows still spreads over many tasks.
+    """
+    parts = list(partition_cols)
+    measures = [(F.sum, c) for c in sum_cols] + [(F.max, c) for c in max_cols]
+    blocked = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block_size)))
+    earlier = Window.partitionBy(*parts, "_blk").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
+    inside = blocked.select("*", *[of(c).over(earlier).alias(f"_in_{c}") for of, c in measures])
+
+    totals = blocked.groupBy(*parts, "_blk").agg(*[of(c).alias(f"_all_{c}") for of, c in measures])
+    earlier_blocks = Window.partitionBy(*parts).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    edges = totals.select(*parts, "_blk", *[of(f"_all_{c}").over(earlier_blocks).alias(f"_edge_{c}") for of, c in measures])
+
+    both = lambda c: F.coalesce(f"_in_{c}", F.lit(0)) + F.coalesce(f"_edge_{c}", F.lit(0))
+    return inside.join(edges, [*parts, "_blk"], "left").select(
+        *df.columns, *[both(c).alias(f"{prefix}{c}") for c in sum_cols],
+        *[F.greatest(f"_in_{c}", f"_edge_{c}").alias(f"{prefix}{c}") for c in max_cols])
