@@ -6,7 +6,9 @@ equal ones where it is long.  The pieces of a set of documents start as partial
 partitions that hold one piece each.  The two partitions with the largest
 spread merge again and again, the fullest windows of one with the emptiest of
 the other, which leaves nearly equal windows.  If one still holds more than
-its capacity, the set is dealt again over more windows.
+its capacity, the set is dealt again over more windows.  Tiny pieces, such as
+those of empty texts, are dealt in bundles, since each partial partition takes
+memory for all windows.
 """
 
 from __future__ import annotations
@@ -25,6 +27,18 @@ from tallyloom.llm.batches import bounded_slices, column_of, ranges, texts_of
 from tallyloom.llm.token_ids import encode_documents
 
 
+BUNDLES_A_WINDOW = 128
+
+
+def bundles(sizes: np.ndarray, tokens: int) -> np.ndarray:
+    """Number, from 0, of each piece's bundle: pieces of up to ``tokens`` share bundles of less than twice that, others have their own."""
+    tiny = sizes <= tokens
+    bundle = np.empty(len(sizes), np.int64)
+    bundle[tiny] = (np.cumsum(sizes[tiny]) - 1) // tokens
+    bundle[~tiny] = np.arange(np.count_nonzero(~tiny)) + (bundle[tiny].max() + 1 if tiny.any() else 0)
+    return bundle
+
+
 def deal_evenly(sizes: np.ndarray, windows: int) -> np.ndarray:
     """The window, from 0, of each piece, by multiway differencing."""
     pieces = len(sizes)
@@ -63,10 +77,12 @@ def deal_evenly(sizes: np.ndarray, windows: int) -> np.ndarray:
 def fill_windows(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, int]:
     """Deal pieces, none above ``capacity``, over the fewest windows that differencing can keep within it."""
     windows = max(1, -(-int(sizes.sum()) // capacity))
+    bundle = bundles(sizes, max(1, capacity // BUNDLES_A_WINDOW))
+    together = np.bincount(bundle, sizes).astype(np.int64)
     while True:
-        window = deal_evenly(sizes, windows)
-        if np.bincount(window, sizes, windows).max() <= capacity:
-            return window, windows
+        window = deal_evenly(together, windows)
+        if np.bincount(window, together, windows).max() <= capacity:
+            return window[bundle], windows
         windows += 1
 
 

@@ -7,7 +7,11 @@ the payload of a record that a filter drops, or that the option
 
 Files hold one gzip member per record.  The member's extra field ``sl`` states
 its packed length, which lets a reader step over it; archives without that
-field, and plain ones, are read as well.
+field, and plain ones, are read as well, but their records are decompressed
+to find where they end.
+
+A file that ends inside a record, or a payload that does not match its record's
+checksum, is an error.  Payloads that are not decompressed are not checked.
 """
 
 from __future__ import annotations
@@ -71,8 +75,8 @@ class _Source:
         self.stream, self.rest = stream, b""
 
     def read(self, size: int) -> bytes:
-        if len(self.rest) < size:
-            self.rest += self.stream.read(max(size - len(self.rest), 1 << 20))
+        while len(self.rest) < size and (data := self.stream.read(max(size - len(self.rest), 1 << 20))):
+            self.rest += data
         out, self.rest = self.rest[:size], self.rest[size:]
         return out
 
@@ -80,11 +84,18 @@ class _Source:
         self.rest = data + self.rest
 
 
+class DamagedArchive(ValueError):
+    """A record is cut off or differs from its checksum."""
+
+
 class _Record:
-    """A record's bytes, decompressed only as far as asked for."""
+    """A record's bytes, decompressed only as far as asked for.
+
+    ``tail`` holds the checksum and length that the whole must match.
+    """
 
-    def __init__(self, inflate, packed: bytes):
-        self.inflate, self.packed, self.plain, self.more = inflate, packed, b"", True
+    def __init__(self, inflate, packed: bytes, tail: bytes = b""):
+        self.inflate, self.packed, self.tail, self.plain, self.more = inflate, packed, tail, b"", True
 
     def until(self, mark: bytes, start: int) -> int:
         """Where the first ``mark`` after ``start`` ends, or -1."""
@@ -95,6 +106,8 @@ class _Record:
     def all(self) -> bytes:
         while self.more:
             self._unpack(0)
+        if self.tail and self.tail != struct.pack("<II", zlib.crc32(self.plain), len(self.plain) & 0xFFFFFFFF):
+            raise DamagedArchive("a record differs from its checksum")
         return self.plain
 
     def _unpack(self, size: int) -> None:
@@ -114,14 +127,19 @@ def _records(source: _Source) -> Iterator[_Record]:
                 continue
             source.back(start)
             yield _plain_record(source)
-        elif start[3] == 4 and start[10:16] == b"\x0c\x00sl\x08\x00":
-            length = struct.unpack("<I", start[16:20])[0]
-            yield _Record(zlib.decompressobj(-15), source.read(length - 24)[:-8] if length > 24 else b"")
+        elif start[3:4] == b"\x04" and start[10:16] == b"\x0c\x00sl\x08\x00" and len(start) == 24:
+            length = struct.unpack("<I", start[16:20])[0] - 24
+            packed = source.read(max(length, 0))
+            if len(packed) < max(length, 8):
+                raise DamagedArchive("the file ends inside a record")
+            yield _Record(zlib.decompressobj(-15), packed[:-8], packed[-8:])
         else:
             source.back(start)
             inflate, plain = zlib.decompressobj(31), []
             while not inflate.eof and (data := source.read(1 << 16)):
                 plain.append(inflate.decompress(data))
+            if not inflate.eof:
+                raise DamagedArchive("the file ends inside a record")
             source.back(inflate.unused_data)
             yield _Record(None, b"".join(plain))
 
@@ -130,10 +148,16 @@ def _plain_record(source: _Source) -> _Record:
     head = b""
     while END not in head and (data := source.read(4096)):
         head += data
+    if END not in head:
+        raise DamagedArchive("a record without headers")
     at = head.find(END) + len(END)
-    length = int(_headers(head[:at]).get("content-length", 0)) + len(END)
-    source.back(head[at + length:])
-    return _Record(None, head[:at + length] + source.read(max(0, at + length - len(head))))
+    length = int(_headers(head[:at]).get("content-length", 0))
+    end = at + length + len(END)
+    source.back(head[end:])
+    record = head[:end] + source.read(max(0, end - len(head)))
+    if len(record) < at + length:
+        raise DamagedArchive("the file ends inside a record")
+    return _Record(None, record)
 
 
 def _headers(data: bytes) -> dict[str, str]:
@@ -193,7 +217,7 @@ class WarcReader(DataSourceReader):
                 for record in _records(_Source(stream)):
                     head = record.until(END, 0)
                     if head < 0:
-                        raise ValueError(f"a record without headers in {path}")
+                        raise DamagedArchive(f"a record without headers in {path}")
                     headers = _headers(record.plain[:head])
                     row = {name: headers.get(header) for name, header in HEADER_OF.items()}
                     row |= {name: row[name] and row[name].strip("<>") for name in ("record_id", "refers_to")}

@@ -1,7 +1,9 @@
 """Round trips of the file formats, packing and exact search, on rows made up for the tests."""
 
 import base64
+import gzip
 import hashlib
+import io
 import os
 import random
 import zlib
@@ -11,12 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyloom.llm.packing import deal_evenly, pack_documents
+from tallyloom.llm.packing import deal_evenly, fill_windows, pack_documents
 from tallyloom.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
 from tallyloom.llm.token_files import read_token_files, write_token_files
 from tallyloom.llm.token_ids import WordEncoder
 from tallyloom.llm.topk_search import top_inner_products
-from tallyloom.llm.warc import archive_pages, archived_pages, register
+from tallyloom.llm.warc import DamagedArchive, _records, _Source, archive_pages, archived_pages, packed_member, record_bytes, register
 from tallyloom.session import run_folder
 
 TEXTS = ["", " ", "  a", "a  b", "a \n b", "\n", "a\n", "don't  stop", "a\tb c", "x y z", "<|endoftext|> hi", "\x00 a", "é é b",
@@ -93,6 +95,34 @@ def test_differencing_is_nearly_even():
     assert sums.sum() == sizes.sum() and sums.max() - sums.min() <= 5
 
 
+@pytest.mark.parametrize("capacity", [1, 3, 64, 2048])
+def test_windows_are_full_whatever_the_sizes(capacity):
+    draw = np.random.default_rng(capacity)
+    for sizes in (np.ones(60_000 if capacity > 3 else 60, np.int64), draw.integers(1, max(1, capacity // 4) + 1, 500), np.array([capacity])):  # documents are cut into quarters of a window
+        window, windows = fill_windows(sizes, capacity)
+        sums = np.bincount(window, sizes, windows)
+        assert len(sums) == windows and sums.max() <= capacity and sums.sum() == sizes.sum()
+        if capacity >= 64:
+            assert windows <= sizes.sum() / capacity * 1.03 + 1
+
+
+@pytest.mark.parametrize("kind", ["stepped", "gzip", "plain"])
+def test_damaged_archives_are_refused(kind):
+    # Records made up for the test.
+    row = {"record_id": "urn:a", "record_type": "response", "date": "2026-01-31T00:00:00Z", "target_uri": "http://a.example/", "refers_to": None,
+           "payload_digest": None, "payload_length": None, "payload": random.Random(1).randbytes(3000)}
+    pack = {"stepped": packed_member, "gzip": gzip.compress, "plain": bytes}[kind]
+    archive = pack(record_bytes(row)) * 2
+    read = lambda data: [record.all() for record in _records(_Source(io.BytesIO(data)))]
+    assert read(archive) == [record_bytes(row)] * 2
+    for length in (len(archive) - 900, len(archive) // 2 + 30, len(archive) // 2 + 12, len(archive) // 2 + 3):
+        with pytest.raises((DamagedArchive, zlib.error)):
+            read(archive[:length])
+    if kind != "plain":
+        with pytest.raises((DamagedArchive, zlib.error)):
+            read(archive[:1500] + bytes([archive[1500] ^ 1]) + archive[1501:])
+
+
 def test_archive_round_trip(spark):
     rows = [(i, f"http://a.example/{i}", random.Random(i % 9).randbytes(i % 9 * 30).hex()) for i in range(40)] + [(50, None, None), (51, "http://b.example/\r\nx", "")]
     pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, first string")
