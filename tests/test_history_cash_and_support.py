@@ -13,6 +13,7 @@ from tallyloom.operators.ordered import totals_before_in_order
 from tallyloom.plans import reference_sql
 from tallyloom.plans.features.sentiment import ticket_sentiment_features
 from tallyloom.plans.finance.cash import forecast_cash
+from tallyloom.plans.finance.recommendations import recommend_products
 from tallyloom.plans.modeling import refund_risk
 from tallyloom.plans.support import mood
 from tallyloom.sources.dataset import ShopDataset, open_dataset
@@ -94,3 +95,17 @@ def test_learned_moods_follow_ratings_better_than_the_word_list(spark):
     assert learned > 0.8 and not listed > 0.3
     weights = {r.word: r for r in mood.learn_word_weights(tickets).collect()}
     assert weights["proper"].rated_tickets == 0 and weights["proper"].weight > 0.5 > -0.5 > weights["naff"].weight
+
+
+def test_suggestions_pass_over_own_and_inactive_products_and_break_ties_by_id(spark):
+    baskets = {1: (10, 20), 2: (10, 20, 30, 40), 3: (10, 50), 4: (60,), None: (10, 60)}
+    lines = [(customer or 9, product) for customer, basket in baskets.items() for product in basket]
+    ds = ShopDataset.from_frames(spark, {
+        "shop_orders": spark.createDataFrame([(c or 9, c, datetime.datetime(2026, 1, 1)) for c in baskets], "order_id long, customer_id long, updated_at timestamp"),
+        "order_lines": spark.createDataFrame(lines + lines[:3], "order_id long, product_id long"),
+        "product_variants": spark.createDataFrame([(p, "draft" if p == 50 else "active") for p in (10, 20, 30, 40, 50, 60, 70)], "product_id long, status string"),
+    })
+    found = recommend_products(ds)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 30, 2.0), (1, 2, 40, 2.0), (3, 1, 20, 1.0), (3, 2, 30, 1.0), (3, 3, 40, 1.0)]
+    # A row per customer and product would be shuffled; what is left is a step within each customer's row.
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
