@@ -69,11 +69,13 @@ def publish(df: DataFrame, table_dir: str, version: int) -> None:
     _record(df.sparkSession, table_dir, version, token)
 
 
-def read_every(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """The rows of all published versions together, each version once; no rows before the first."""
-    if latest_pointer(spark, table_dir) is None:
+def read_every(spark: SparkSession, table_dir: str, schema: str, below: int | None = None) -> DataFrame:
+    """The rows of all published versions (or those below ``below``) together, each version once; no rows before the first."""
+    if latest_pointer(spark, table_dir, below) is None:
         return spark.createDataFrame([], schema)
     log = spark.read.schema(POINTER_SCHEMA).json(f"{table_dir}/pointer")
+    if below is not None:
+        log = log.where(F.col("version") < below)
     published = log.groupBy(F.col("version").alias("v")).agg(F.min("token").alias("run"))
     rows = spark.read.schema(f"{schema}, v long, run string").parquet(f"{table_dir}/data")
     return rows.join(published, ["v", "run"], "left_semi").drop("v", "run")

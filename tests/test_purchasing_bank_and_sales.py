@@ -1,5 +1,6 @@
 """Payback of purchase orders unit by unit, learned bank categories, and the daily sales stream."""
 
+import datetime
 import random
 import tempfile
 from collections import defaultdict, deque
@@ -12,7 +13,9 @@ from tallyloom import jobs
 from tallyloom.plans import reference_sql
 from tallyloom.plans.finance.bank_categories import categorise_bank
 from tallyloom.sources.dataset import open_dataset
+from tallyloom.sources.schemas import SHOP_SCHEMAS
 from tallyloom.streaming import sales
+from tallyloom.streaming.snapshots import read_every
 from tests.oracle import assert_same, data_dir, run_sql
 
 
@@ -93,3 +96,21 @@ def test_daily_sales_in_any_order_and_after_a_restart(spark):
     pq.write_table(table.take(order[:size]), f"{source}/sent-again.parquet")
     found = sales.run_daily_sales(spark, source, f"{out}/table", f"{out}/checkpoint", files_per_batch=1)
     assert_same(found, run_sql(reference_sql("stream_daily_sales"), folder))
+
+
+def test_daily_sales_store_each_change_of_an_order_once(spark):
+    day = lambda n: datetime.datetime(2026, 1, n)
+    versions = [  # made-up versions of two orders, a file each
+        [(1, day(1), day(1), "pending", 5), (2, day(1), day(2), "paid", 7)],
+        [(1, day(1), day(3), "paid", 6)],
+        [(1, day(1), day(2), "refunded", 9), (2, day(1), day(2), "paid", 7)],
+    ]
+    source, out = tempfile.mkdtemp(prefix="sales-in-"), tempfile.mkdtemp(prefix="sales-out-")
+    for rows in versions:
+        frame = spark.createDataFrame([(*r, 0) for r in rows], "order_id long, created_at timestamp, updated_at timestamp, financial_status string, total_price int, total_discounts int")
+        money = [F.col(c).cast(SHOP_SCHEMAS["shop_orders"][c].dataType).alias(c) for c in ("total_price", "total_discounts")]
+        frame.select("order_id", "created_at", "updated_at", "financial_status", *money).coalesce(1).write.mode("append").parquet(source)
+        found = sales.run_daily_sales(spark, source, f"{out}/table", f"{out}/checkpoint")
+    assert [(r.financial_status, r.orders, r.revenue) for r in found.collect()] == [("paid", 2, 13)]
+    stored = read_every(spark, f"{out}/table/versions", sales.VERSIONS)
+    assert sorted((r.order_id, r.sale.financial_status) for r in stored.collect()) == [(1, "paid"), (1, "pending"), (2, "paid")]
