@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.plans import reference_sql
 from tallyloom.plans.finance import reports
 from tallyloom.plans.reconcile import rules
-from tallyloom.sources.dataset import open_dataset
+from tallyloom.sources.dataset import ShopDataset, open_dataset
 from tests.oracle import assert_same, data_dir, run_sql
 
 REPORTS = [
@@ -58,3 +58,15 @@ def test_variant_cogs_add_up_to_accrual_cogs(spark):
               .groupBy("month").agg(F.sum(F.coalesce("cogs", F.lit(0))).alias("c")).collect()}
     accrual = {r["month"]: float(r["cogs"]) for r in reports.accrual_pnl_monthly(ds).collect()}
     assert {m: round(v, 4) for m, v in detail.items() if v} == {m: round(v, 4) for m, v in accrual.items() if v}
+
+
+def test_costs_are_looked_up_once_per_variant(spark):
+    # Made-up lines: variant 1 sells a lot, variant 2 has no cost, and line 1 comes twice.
+    lines = spark.createDataFrame([(1, 1, 1, 2), (1, 1, 1, 2), (2, 1, 1, 3), (3, 1, 2, 1), (4, 1, 2, 5)], "line_item_id long, order_id long, variant_id long, quantity long")
+    costs = spark.sql("select 1L variant_id, 1L row_seq, 4.0000BD landed_cost_per_unit_gbp union all select 1L, 2L, 2.5000BD")
+    orders = spark.sql("select 1L order_id, timestamp'2026-01-01' updated_at, 30.00BD subtotal, 5.00BD total_discounts")
+    found = reports.cost_of_goods_sold(ShopDataset.from_frames(spark, {"order_lines": lines, "po_lines": costs, "shop_orders": orders}))
+    assert [float(x) for x in found.first()] == [12.5, 2.0, 25.0, 50.0]
+    plan = found._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    join = next(i for i, node in enumerate(plan) if "Join LeftOuter" in node)
+    assert "Aggregate [variant_id" in plan[join + 1]
