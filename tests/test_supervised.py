@@ -41,3 +41,11 @@ def test_holdout_keeps_orders_whole(spark):
     assert sides.groupBy("order_id").count().where("count > 1").isEmpty()
     share = ex.select(supervised.holdout_by_order().cast("double").alias("h")).agg(F.avg("h")).first()[0]
     assert 0.15 < share < 0.25
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_order_totals_learn_from_stored_examples(spark):
+    assert "Join" not in _plan(jobs.predict_order_total(spark, data_dir("sf0.001")))
