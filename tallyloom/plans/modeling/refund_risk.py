@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import strip_ws
 from tallyloom.operators.versions import distinct_by_key
 from tallyloom.plans.features.parts import left_join_non_null
+from tallyloom.session import stored
 from tallyloom.sources.dataset import ShopDataset
 
 ORDER_COLUMNS = ("created_at", "customer_id", "utm_source", "discount_code", "subtotal", "total_discounts")
@@ -39,10 +40,10 @@ def _named(column: str) -> Column:
 def describe_orders(ds: ShopDataset, orders: DataFrame) -> DataFrame:
     """``orders`` (order_id and ORDER_COLUMNS) with ``signs``, a set of words, and AMOUNTS.
 
-    Only the lines of these orders are shuffled.  Sums are decimals, so that an order gets the same
-    values however its lines are spread over tasks.
+    Repeats of a line are copies, so they lie in one order and are found where the order's lines meet.
+    Sums are decimals, so that an order gets the same values however its lines are spread over tasks.
     """
-    theirs = distinct_by_key(ds.table("order_lines").join(orders.select("order_id"), "order_id", "left_semi"), ["line_item_id"])
+    theirs = distinct_by_key(ds.table("order_lines").join(orders.select("order_id"), "order_id", "left_semi"), ["order_id", "line_item_id"])
     bought = theirs.join(ds.table("product_variants").select("variant_id", *OF_VARIANT), "variant_id", "left").groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum(F.col("quantity") * theirs["price"]).alias("goods"),
         *[F.collect_set(c).alias(c) for c in OF_VARIANT])
@@ -57,7 +58,10 @@ def describe_orders(ds: ShopDataset, orders: DataFrame) -> DataFrame:
 
 
 def train_refund_risk(ds: ShopDataset, until: datetime.date) -> PipelineModel:
-    """Learn from the orders placed and the refunds made before ``until`` (midnight, UTC)."""
+    """Learn from the orders placed and the refunds made before ``until`` (midnight, UTC).
+
+    The examples are stored once, since the fit reads them more than once.
+    """
     orders = ds.orders(*ORDER_COLUMNS).where(F.col("created_at") < F.lit(until)).select("order_id", *ORDER_COLUMNS)
     refunded = ds.table("refunds").where(F.col("created_at") < F.lit(until)).select("order_id").distinct().withColumn("label", F.lit(1.0))
     examples = describe_orders(ds, orders).join(refunded, "order_id", "left").fillna(0.0, ["label"]).select("signs", *AMOUNTS, "label")
@@ -65,7 +69,7 @@ def train_refund_risk(ds: ShopDataset, until: datetime.date) -> PipelineModel:
         HashingTF(inputCol="signs", outputCol="hashed", numFeatures=1 << 12, binary=True),
         VectorAssembler(inputCols=["hashed", *AMOUNTS], outputCol="features"),
         LogisticRegression(maxIter=60, regParam=1e-3, probabilityCol="both"),
-    ]).fit(examples)
+    ]).fit(stored(examples, "examples"))
 
 
 def refund_probability(ds: ShopDataset, model: PipelineModel, orders: DataFrame) -> DataFrame:

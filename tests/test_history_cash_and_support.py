@@ -109,3 +109,10 @@ def test_suggestions_pass_over_own_and_inactive_products_and_break_ties_by_id(sp
     assert sorted(map(tuple, found.collect())) == [(1, 1, 30, 2.0), (1, 2, 40, 2.0), (3, 1, 20, 1.0), (3, 2, 30, 1.0), (3, 3, 40, 1.0)]
     # A row per customer and product would be shuffled; what is left is a step within each customer's row.
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_are_described_where_their_order_is(spark):
+    ds = open_dataset(spark, data_dir("sf0.001"))
+    described = refund_risk.describe_orders(ds, ds.orders(*refund_risk.ORDER_COLUMNS))
+    plan = described._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(order_id" in plan and "hashpartitioning(line_item_id" not in plan
