@@ -89,3 +89,9 @@ def test_sentiment_matches_brute_force(spark, scale):
         assert abs(g["avg_sentiment"] - avg) <= 5.0001e-5, (tid, g, avg)
         assert abs(g["min_sentiment"] - low) <= 5.0001e-5, (tid, g, low)
         assert abs(g["pct_negative_msgs"] - neg) <= 5.0001e-5, (tid, g, neg)
+
+
+def test_wide_tables_are_built_by_methods_short_enough_to_compile(spark):
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    open_dataset(spark, data_dir("sf0.001"))
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) == 8000
