@@ -49,3 +49,7 @@ def _plan(df):
 
 def test_order_totals_learn_from_stored_examples(spark):
     assert "Join" not in _plan(jobs.predict_order_total(spark, data_dir("sf0.001")))
+
+
+def test_refunds_are_learned_from_stored_examples(spark):
+    assert "Join" not in _plan(jobs.predict_has_refund(spark, data_dir("sf0.001")))
