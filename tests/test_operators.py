@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.money import is_plain_money, parse_money
 from tallyloom.functions.text import bank_flag, postcode_district
+from tallyloom.operators import quantiles
 from tallyloom.operators.ordered import max_before_in_order, previous_in_order, running_totals
 from tallyloom.operators.quantiles import exact_median
 from tallyloom.operators.ranking import split_holdout, stratified_quotas
@@ -128,3 +129,13 @@ def test_max_before_in_order_any_blocks(spark, rows, block):
         earlier = [w for k2, s2, w in rows if k2 == k and s2 < seq and w is not None]
         want.append((k, seq, v, max(earlier) if earlier else None))
     assert got == sorted(want, key=order)
+
+
+def test_one_sketch_serves_the_medians_of_many_columns(spark, monkeypatch):
+    calls, sketch = [], quantiles.F.percentile_approx
+    monkeypatch.setattr(quantiles.F, "percentile_approx", lambda *args: calls.append(args) or sketch(*args))
+    rows = [(1.0, None, 7.0, None), (2.0, 5.0, float("nan"), None), (4.0, -1.0, float("nan"), None), (9.0, None, 3.0, None)]
+    found = quantiles.medians_and_counts(spark.createDataFrame(rows, "a double, b double, c double, d double"), list("abcd"))
+    assert len(calls) < 4  # one a round
+    assert found["a"] == (3.0, 4) and found["b"] == (2.0, 2) and found["d"] == (None, 0)
+    assert math.isnan(found["c"][0]) and found["c"][1] == 4
