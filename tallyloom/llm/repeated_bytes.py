@@ -9,7 +9,8 @@ always lie in runs of the same gram, wherever they stand.
   array finds the windows that they share.
 * The runs of a gram with very many of them, such as one in a passage that
   countless documents quote, are dealt to parts.  Each part goes through a suffix
-  array of its own, and the windows that it leaves open are counted over all parts.
+  array of its own.  The windows that it leaves open form cells of neighbours with
+  a common core, and only those whose core another part has too are counted one by one.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ GRAM = 64
 BLOCK = 1 << 15
 RUNS_A_GRAM = 512
 SORTED_BYTES = 1 << 18
+CELL = 8  # windows that share a core, at most
 PLACE_BITS = np.uint64(17)
 FACTOR = 0x9E3779B97F4A7C15
 SPANS = "array<struct<first:long,length:long>>"
@@ -80,12 +82,16 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, text_col: str
     cut = F.transform("runs", lambda run: F.struct(run["gram"], run["part"], run["digest"], run["copies"], piece(run).alias("text")))
     pieces = texts.join(wanted, "at").select(F.inline(cut).alias("gram", "part", "digest", "copies", "text"))
     compared = written(pieces.repartition("gram", "part").sortWithinPartitions("gram", "part").mapInArrow(
-        lambda batches: _compare(batches, length), f"gram long, digest long, spans {SPANS}, first long, window binary, copies long"), "compared")
+        lambda batches: _compare(batches, length), f"gram long, digest long, spans {SPANS}, part long, first long, settled boolean, core binary, windows array<binary>"), "compared")
 
     sorted_runs = compared.where("spans is not null").select("gram", "digest", "spans")
-    windows = compared.where("window is not null").select("gram", "digest", "first", "window", "copies")
-    again = windows.groupBy("window").agg(F.sum("copies").alias("total")).where("total > 1")
-    counted = (join_hot(windows.where("copies = 1"), again, ["window"]).groupBy("gram", "digest")
+    cells = compared.where("core is not null").select("gram", "digest", "part", "first", "settled", "core", "windows")
+    # A window holds its cell's core, so a core of one part alone rules out copies in others.
+    met = cells.groupBy("core").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most").select("core")
+    windows = written(join_hot(cells, met, ["core"]).select("gram", "digest", "first", "settled", F.posexplode("windows").alias("place", "window"))
+                      .select("gram", "digest", (F.col("first") + F.col("place")).alias("first"), "settled", "window"), "windows")
+    again = windows.groupBy("window").agg(F.count("*").alias("parts")).where("parts > 1")
+    counted = (join_hot(windows.where("not settled"), again, ["window"]).groupBy("gram", "digest")
                .agg(F.collect_list(F.struct("first", F.lit(length).cast("long").alias("length"))).alias("spans")))
     whole = distinct.where("copies > 1").select("gram", "digest", F.array(F.struct(
         F.lit(0).cast("long").alias("first"), (F.col("windows") + length - 1).cast("long").alias("length"))).alias("spans"))
@@ -183,9 +189,9 @@ def _compare(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Reco
 
 
 def _shared(runs: list[tuple[tuple[int, int | None], int, int, bytes]], length: int) -> Iterator[pa.RecordBatch]:
-    """Spans of the runs' repeated windows; of grams in parts, also the windows left to count.
+    """Spans of the runs' repeated windows; of grams in parts, also cells of windows to look for in other parts.
 
-    A repeated window is counted by its first copy, which stands for at least two.
+    A part names each different window once; it is settled if it repeats already.
     """
     names = pa.table({"gram": pa.array([run[0][0] for run in runs]), "digest": pa.array([run[1] for run in runs])})
     copies = np.array([run[2] for run in runs])
@@ -210,9 +216,31 @@ def _shared(runs: list[tuple[tuple[int, int | None], int, int, bytes]], length:
         leads = np.zeros(len(start), bool)
         leads[alike[leader]] = True
         to_count = np.flatnonzero(in_parts & (~again | leads))
-        windows = [xxhash.xxh3_128_digest(text[i:i + length]) for i in start[to_count].tolist()]
-        yield _rows(names.take(pa.array(owner[to_count])), None, pa.array(offset[to_count]), pa.array(windows, pa.binary()),
-                    pa.array(np.where(again, 2, copies[owner])[to_count]))
+        repeats = again | (copies[owner] > 1)
+        yield from _cells(runs, names, text, owner[to_count], start[to_count], offset[to_count], repeats[to_count], length)
+
+
+def _cells(runs: list[tuple[tuple[int, int | None], int, int, bytes]], names: pa.Table, text: bytes, owner: np.ndarray, start: np.ndarray,
+           offset: np.ndarray, settled: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
+    """Neighbouring windows with the digest of the bytes that all windows of their cell hold.
+
+    The cell follows from where a window has its smallest gram, so equal windows lie in cells with equal cores.
+    """
+    if not len(start):
+        return
+    grams = (_grams(np.frombuffer(text, np.uint8)) >> PLACE_BITS).astype(np.int64)
+    wanted = np.repeat([run[0][0] for run in runs], [len(run[3]) for run in runs])[:len(grams)]
+    places = np.flatnonzero(grams == wanted)
+    place = places[np.searchsorted(places, start)]
+    cell = (place - start) // CELL
+    new = np.flatnonzero((np.diff(start, prepend=-2) != 1) | (np.diff(place, prepend=-1) != 0) | (np.diff(cell, prepend=-1) != 0)
+                         | (np.diff(settled.astype(np.int8), prepend=-1) != 0))
+    first = place[new] - cell[new] * CELL  # where the cell's last window begins
+    cores = [xxhash.xxh3_128_digest(text[a:b]) for a, b in zip(first.tolist(), (first - CELL + 1 + length).tolist())]
+    windows = pa.array([xxhash.xxh3_128_digest(text[i:i + length]) for i in start.tolist()], pa.binary())
+    parts = pa.array([run[0][1] for run in runs], pa.int64())
+    yield _rows(names.take(pa.array(owner[new])), part=parts.take(pa.array(owner[new])), first=pa.array(offset[new]), settled=pa.array(settled[new]),
+                core=pa.array(cores, pa.binary()), windows=pa.ListArray.from_arrays(pa.array(np.append(new, len(start)), pa.int32()), windows))
 
 
 def _may_repeat(text: bytes, length: int) -> np.ndarray:
@@ -246,10 +274,11 @@ def _spans(names: pa.Table, owner: np.ndarray, offset: np.ndarray, length: int)
     return names.take(pa.array(owners)), pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(per_run)), pa.int32()), spans)
 
 
-def _rows(names: pa.Table, spans=None, first=None, window=None, copies=None) -> pa.RecordBatch:
-    kinds = {"spans": pa.list_(pa.struct([("first", pa.int64()), ("length", pa.int64())])), "first": pa.int64(), "window": pa.binary(), "copies": pa.int64()}
-    given = (spans, first, window, copies)
-    return pa.RecordBatch.from_arrays([*(column.combine_chunks() for column in names.columns), *(pa.nulls(len(names), kind) if values is None else values for values, kind in zip(given, kinds.values()))],
+def _rows(names: pa.Table, spans: pa.Array | None = None, **cells: pa.Array) -> pa.RecordBatch:
+    kinds = {"spans": pa.list_(pa.struct([("first", pa.int64()), ("length", pa.int64())])), "part": pa.int64(), "first": pa.int64(),
+             "settled": pa.bool_(), "core": pa.binary(), "windows": pa.list_(pa.binary())}
+    given = {"spans": spans} | cells
+    return pa.RecordBatch.from_arrays([*(column.combine_chunks() for column in names.columns), *(pa.nulls(len(names), kind) if given.get(name) is None else given[name] for name, kind in kinds.items())],
                                       names=[*names.column_names, *kinds])
 
 

@@ -63,6 +63,34 @@ def test_removed_bytes_match_brute_force(spark, monkeypatch, runs_a_gram):
     assert all(r.row["at"] == "kept" for r in rows)
 
 
+def near_copies(count):
+    """A made-up passage with one word of its own in each copy."""
+    draw = random.Random(11)
+    passage = "".join(draw.choices("abcdefgh ", k=600))
+    return [passage[:at] + f"<{i:05}>" + passage[at:] for i, at in enumerate(draw.choices(range(600), k=count))]
+
+
+def test_near_copies_of_a_passage_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "RUNS_A_GRAM", 4)
+    monkeypatch.setattr(repeated_bytes, "SORTED_BYTES", 500)
+    texts = near_copies(60)
+    texts += [text[:300] + "!" + text[300:] for text in texts[:20]]
+    rows = remove_repeated_bytes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), id_col="doc_id").collect()
+    got = Counter((r.row.text.encode(), bytes(r.kept), tuple((s["first"], s["length"]) for s in r.removed)) for r in rows)
+    assert got == brute_force([text.encode() for text in texts], 200)
+
+
+def test_near_copies_leave_few_rows_to_count():
+    texts = pa.array([text.encode() for text in near_copies(300)])
+    cut = pa.Table.from_batches(repeated_bytes._cut([pa.RecordBatch.from_arrays([pa.array(range(300)), texts], names=["at", "text"])], 200)).to_pylist()
+    runs = list({(run["gram"], run["digest"]): run for run in cut}.values())
+    runs.sort(key=lambda run: run["gram"])
+    piece = lambda run: texts[run["at"]].as_py()[run["first"]:run["first"] + run["windows"] + 199]
+    batch = pa.RecordBatch.from_pydict({"gram": [run["gram"] for run in runs], "part": [0] * len(runs), "digest": [run["digest"] for run in runs],
+                                        "copies": [1] * len(runs), "text": [piece(run) for run in runs]})
+    assert sum(rows.num_rows for rows in repeated_bytes._compare([batch], 200)) < 12 * len(runs)
+
+
 def test_ids_that_tell_rows_apart_replace_row_numbers(spark):
     texts = ["x" * 300 + str(i % 4) * 300 + "y" * i for i in range(12)]
     for ids in (range(12), [0, *range(11)], [None, *range(11)]):
